@@ -52,12 +52,17 @@ def field_reason(v: Column, name: str) -> Column:
 
 
 def failure_reason(record: Column) -> Column:
-    """First failing field's reason for a raw record text, or NULL when valid.
+    """First failing field's reason for a raw record text, or NULL when valid."""
+    return failure_reason_of(parsed(record))
+
+
+def failure_reason_of(v: Column) -> Column:
+    """First failing field's reason for a parsed record (VARIANT), or NULL when valid.
 
     Fields are checked in the order client, purchase_date, product, price; a record
-    that is not a JSON object fails with 'type'. Extra fields are ignored.
+    that is not a JSON object (or not JSON) fails with 'type'. Extra fields are ignored.
+    Pass a column that holds the parsed record so the text is parsed once per row.
     """
-    v = parsed(record)
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     reason = None
     for name in SALE_FIELDS:
@@ -67,8 +72,12 @@ def failure_reason(record: Column) -> Column:
 
 
 def typed_sale_columns(record: Column) -> list[Column]:
-    """The four Sale values of a valid record, exactly as in the JSON."""
-    v = parsed(record)
+    """The four Sale values of a valid record text, exactly as in the JSON."""
+    return typed_sale_columns_of(parsed(record))
+
+
+def typed_sale_columns_of(v: Column) -> list[Column]:
+    """The four Sale values of a valid parsed record (VARIANT)."""
     cols = [F.try_variant_get(v, f"$.{name}", "string").alias(name) for name in STRING_FIELDS]
     cols.append(F.try_variant_get(v, f"$.{PRICE_FIELD}", "int").alias(PRICE_FIELD))
     return cols

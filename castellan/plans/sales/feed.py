@@ -88,16 +88,22 @@ def effective_runs(outcomes: DataFrame) -> DataFrame:
         *KEY, F.col("_b.run_id").alias("run_id"), F.col("_b.end_page").alias("end_page"))
 
 
-def raw_records(pages: DataFrame, effective: DataFrame | None = None) -> DataFrame:
-    """shop, sale_date, run_id, page, pos, record: each element of the effective runs'
-    arrays before their end page; repeated records are kept."""
+def raw_elements(pages: DataFrame, effective: DataFrame | None = None) -> DataFrame:
+    """The raw records plus ``_v``, each record as the VARIANT it was parsed into, so
+    that validation does not parse the record text again."""
     if effective is None:
         effective = effective_runs(run_outcomes(pages))
     c = classified_pages(pages).drop("shop", "sale_date")
     data = c.join(effective, "run_id").where(F.col("page") < F.col("end_page"))
-    exploded = data.select(*KEY, "run_id", "page", F.posexplode("_items").alias("_p", "_e"))
+    exploded = data.select(*KEY, "run_id", "page", F.posexplode("_items").alias("_p", "_v"))
     return exploded.select(*KEY, "run_id", "page", (F.col("_p") + 1).cast("int").alias("pos"),
-                           F.to_json("_e").alias("record"))
+                           F.to_json("_v").alias("record"), "_v")
+
+
+def raw_records(pages: DataFrame, effective: DataFrame | None = None) -> DataFrame:
+    """shop, sale_date, run_id, page, pos, record: each element of the effective runs'
+    arrays before their end page; repeated records are kept."""
+    return raw_elements(pages, effective).drop("_v")
 
 
 def ingest_pages_to_raw(spark: SparkSession, source, start_date: str | None = None,
@@ -108,8 +114,10 @@ def ingest_pages_to_raw(spark: SparkSession, source, start_date: str | None = No
 
 
 def checked_records(raw: DataFrame) -> DataFrame:
-    """Raw records with ``reason``: NULL for a valid Sale record, else the first failure."""
-    return raw.withColumn("reason", sr.failure_reason(F.col("record")))
+    """Raw records with ``reason``: NULL for a valid Sale record, else the first failure,
+    and ``_v``, the record as VARIANT (parsed here unless the frame already has it)."""
+    parsed = raw if "_v" in raw.columns else raw.withColumn("_v", sr.parsed(F.col("record")))
+    return parsed.withColumn("reason", sr.failure_reason_of(F.col("_v")))
 
 
 def key_verdicts(checked: DataFrame) -> DataFrame:
@@ -124,24 +132,29 @@ def staged_rows(raw: DataFrame) -> DataFrame:
     checked = checked_records(raw)
     rejected = key_verdicts(checked).where(F.col("bad_count") > 0).select(*KEY)
     accepted = checked.join(rejected, KEY, "left_anti")
-    return accepted.select(*KEY, *sr.typed_sale_columns(F.col("record")))
+    return accepted.select(*KEY, *sr.typed_sale_columns_of(F.col("_v")))
+
+
+def _raw_with_values(spark: SparkSession, source, start_date=None, end_date=None, shops=None) -> DataFrame:
+    pages = select_pages(tables(spark, source).api_pages, start_date, end_date, shops)
+    return raw_elements(pages)
 
 
 def raw_to_staging(spark: SparkSession, source, start_date: str | None = None,
                    end_date: str | None = None, shops: list[str] | None = None) -> DataFrame:
     """Typed staging rows of the accepted keys (all records valid) in the range."""
-    return staged_rows(ingest_pages_to_raw(spark, source, start_date, end_date, shops))
+    return staged_rows(_raw_with_values(spark, source, start_date, end_date, shops))
 
 
 def staging_rejects(spark: SparkSession, source) -> DataFrame:
     """Keys with at least one invalid raw record, with record and failure counts."""
-    checked = checked_records(ingest_pages_to_raw(spark, source))
+    checked = checked_records(_raw_with_values(spark, source))
     return key_verdicts(checked).where(F.col("bad_count") > 0)
 
 
 def record_quarantine(spark: SparkSession, source) -> DataFrame:
     """Each invalid raw record with the reason of its first failing field."""
-    checked = checked_records(ingest_pages_to_raw(spark, source))
+    checked = checked_records(_raw_with_values(spark, source))
     return checked.where(F.col("reason").isNotNull()).select(
         *KEY, "page", "pos", "record", "reason")
 

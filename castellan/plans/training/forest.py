@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.operators.positions import ordered_positions
+from castellan.session import checkpoint_dir
 from castellan.plans.features import measurements as mf
 
 ROW_ID = mf.ROW_ID
@@ -41,13 +42,25 @@ class ForestSettings:
     seed: int = 42
     max_bins: int = 32
     max_memory_mb: int = 512
+    # Deep trees: keep each row's node ids between levels instead of re-deriving them
+    # from the trees on every pass (checkpointed every 10 levels).
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
+    # Rows per training partition: each tree level is one pass with per-task overhead,
+    # so partitions are sized by rows (never more than the cluster's cores).
+    rows_per_partition: int = 4000
 
     def classifier(self) -> RandomForestClassifier:
         return RandomForestClassifier(
             featuresCol="vector", labelCol="label", numTrees=self.num_trees,
             maxDepth=self.max_depth, impurity=self.impurity, bootstrap=True,
             subsamplingRate=1.0, featureSubsetStrategy=self.feature_subset, seed=self.seed,
-            maxBins=self.max_bins, maxMemoryInMB=self.max_memory_mb, minInstancesPerNode=1)
+            maxBins=self.max_bins, maxMemoryInMB=self.max_memory_mb, minInstancesPerNode=1,
+            cacheNodeIds=self.cache_node_ids, checkpointInterval=self.checkpoint_interval)
+
+    def partitions(self, spark, n_rows: int) -> int:
+        cores = max(1, spark.sparkContext.defaultParallelism)
+        return max(1, min(cores, math.ceil(n_rows / self.rows_per_partition)))
 
 
 # ---------------------------------------------------------------- assembling and splitting
@@ -137,11 +150,12 @@ def train(feature_table: DataFrame, settings: ForestSettings | None = None, test
     settings = settings or ForestSettings(seed=seed)
     names = mf.feature_columns()
     assembled, dropped = assemble(feature_table, names)
-    parts = feature_table.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    rows = (assembled.join(split(assembled, test_size, seed), ROW_ID)
-            .repartition(int(parts), ROW_ID).cache())
+    spark = feature_table.sparkSession
+    checkpoint_dir(spark)
+    labelled = assembled.join(split(assembled, test_size, seed), ROW_ID)
+    counts = {r["is_test"]: r["count"] for r in labelled.groupBy("is_test").count().collect()}
+    rows = labelled.repartition(settings.partitions(spark, sum(counts.values())), ROW_ID).cache()
     try:
-        counts = {r["is_test"]: r["count"] for r in rows.groupBy("is_test").count().collect()}
         full = fit_and_score(rows, names, None, settings, "full_model")
         chosen = top_features(full)
         top5 = fit_and_score(rows, chosen, [names.index(c) for c in chosen], settings, "top5_features_model")
