@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of positions and streams once their frames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
