@@ -60,3 +60,34 @@ def test_rental_report_writes_every_question(spark, scratch):
     assert set(rows) == set(report.QUESTIONS)
     assert rows["top_category_by_revenue"] == 1 and rows["top_actors_by_rentals"] == 10
     assert rows["top_actors_by_rentals"] <= rows["top_actors_by_rentals_ties"]
+
+
+def test_json_array_files(spark, scratch):
+    from castellan.sources import zones
+    folder = os.path.join(scratch, "raw", "2024-01-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "sales_2024-01-01.json"), "w", encoding="utf-8") as f:
+        json.dump([{"client": "Zoë", "price": 1}, {"client": "b", "price": 2}], f, ensure_ascii=False, indent=4)
+    with open(os.path.join(folder, "sales_2024-01-02.json"), "w") as f:
+        f.write("[]")
+    with open(os.path.join(folder, "other.json"), "w") as f:
+        f.write("not read")
+    rows = zones.read_json_array_files(spark, os.path.join(folder, "sales_*.json")).collect()
+    assert sorted((r.pos, json.loads(r.record)["client"]) for r in rows) == [(1, "Zoë"), (2, "b")]
+    with pytest.raises(FileNotFoundError):
+        zones.read_json_array_files(spark, os.path.join(folder, "missing_*.json"))
+    with open(os.path.join(folder, "sales_bad.json"), "w") as f:
+        f.write('{"not": "an array"}')
+    with pytest.raises(Exception):
+        zones.read_json_array_files(spark, os.path.join(folder, "sales_*.json")).collect()
+
+
+def test_ingest_feed_to_raw(spark, scratch):
+    from castellan.plans.sales import load
+    raw = os.path.join(scratch, "raw")
+    # The fetch function runs in the Python workers, which need its module.
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(__file__), "made_up_feed.py"))
+    counts = load.ingest_feed_to_raw(spark, raw, ["s"], "2024-01-01", "2024-01-02",
+                                     fetcher="made_up_feed:fetcher")
+    assert sorted((r.sale_date, r.records) for r in counts.collect()) == [("2024-01-01", 1), ("2024-01-02", 0)]
+    assert load.raw_zone_scan(spark, raw).count() == 1
