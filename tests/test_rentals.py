@@ -135,3 +135,12 @@ def test_orders_of_tied_reports(spark):
     assert keys == sorted(keys)
     rows = questions.films_per_category(spark, folder).collect()
     assert [r.film_count for r in rows] == sorted((r.film_count for r in rows), reverse=True)
+
+
+def test_top_k_and_ties_operators(spark):
+    from castellan.operators.ranking import top_k, top_k_with_ties
+    frame = spark.createDataFrame([(i, c) for i, c in enumerate([5, 4, 3, 3, 2])], "id long, n long")
+    assert top_k(frame, 3, [F.col("n").desc(), F.col("id")]).count() == 3
+    assert top_k_with_ties(frame, 3, [F.col("n").desc()]).count() == 4
+    flat = spark.createDataFrame([(i, c) for i, c in enumerate([5, 5, 5, 4])], "id long, n long")
+    assert top_k_with_ties(flat, 3, [F.col("n").desc()]).count() == 3
