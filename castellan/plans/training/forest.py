@@ -149,6 +149,8 @@ def train(feature_table: DataFrame, settings: ForestSettings | None = None, test
     """Assemble, split, fit the full and the top-five forests, and score both."""
     settings = settings or ForestSettings(seed=seed)
     names = mf.feature_columns()
+    # The table feeds the dropped-row count, the split and both fits: build it once.
+    feature_table = feature_table.persist()
     assembled, dropped = assemble(feature_table, names)
     spark = feature_table.sparkSession
     checkpoint_dir(spark)
@@ -161,6 +163,7 @@ def train(feature_table: DataFrame, settings: ForestSettings | None = None, test
         top5 = fit_and_score(rows, chosen, [names.index(c) for c in chosen], settings, "top5_features_model")
     finally:
         rows.unpersist()
+        feature_table.unpersist()
     stamp = run_timestamp or datetime.now().replace(microsecond=0)
     return TrainingRun(dropped, sum(counts.values()), counts.get(True, 0), full, chosen, top5, stamp)
 
