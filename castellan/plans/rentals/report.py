@@ -1,7 +1,7 @@
 """All eight rental questions as one job, each answer set written to its own folder.
 
-The per-film rental counts and payment totals feed several questions, so they are
-computed once and kept in memory for the duration of the job.
+The rental and payment tables feed most questions, so their needed columns are read
+once and kept in memory for the duration of the job.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ def rental_questions_report(spark: SparkSession, source, output_dir: str | None
     on each run) and return one row per question with its row count and folder."""
     output_dir = output_dir or scratch_dir(spark, "rental-report")
     t = tables(spark, source)
-    shared = Tables(spark, {name: t[name] for name in
-                            ["category", "film_category", "film", "actor", "film_actor", "inventory", "rental", "payment"]})
-    shared._frames["rental"] = t.rental.select("rental_id", "inventory_id").persist()
-    shared._frames["payment"] = t.payment.select("rental_id", "amount", "payment_date").persist()
+    frames = {name: t[name] for name in ["category", "film_category", "film", "actor", "film_actor", "inventory"]}
+    # The two large tables feed most questions: read them once and keep them in memory.
+    frames["rental"] = t.rental.select("rental_id", "inventory_id").persist()
+    frames["payment"] = t.payment.select("rental_id", "amount", "payment_date").persist()
+    shared = Tables(spark, frames)
     rows = []
     try:
         for name in QUESTIONS:
@@ -42,7 +43,7 @@ def rental_questions_report(spark: SparkSession, source, output_dir: str | None
             answer.coalesce(1).write.mode("overwrite").parquet(path)
             rows.append((name, spark.read.parquet(path).count(), path))
     finally:
-        shared._frames["rental"].unpersist()
-        shared._frames["payment"].unpersist()
+        frames["rental"].unpersist()
+        frames["payment"].unpersist()
     return spark.createDataFrame(rows, "question STRING, rows BIGINT, path STRING").select(
         "question", F.col("rows").cast("bigint").alias("rows"), "path")
