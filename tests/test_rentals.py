@@ -16,6 +16,7 @@ ORACLE_CASES = [
     (questions.category_revenue_ranking, sql.CATEGORY_REVENUE_RANKING_SQL, False),
     (questions.category_revenue_by_month, sql.CATEGORY_REVENUE_BY_MONTH_SQL, False),
     (questions.film_revenue_top_ties, sql.FILM_REVENUE_TOP_TIES_SQL, False),
+    (questions.customer_revenue_ranking, sql.CUSTOMER_REVENUE_RANKING_SQL, False),
     (questions.films_without_inventory, sql.FILMS_WITHOUT_INVENTORY_SQL, False),
     (questions.top_actors_in_category_ties, sql.TOP_ACTORS_IN_CATEGORY_TIES_SQL, False),
     (quality.rentals_without_payment, sql.RENTALS_WITHOUT_PAYMENT_SQL, False),
