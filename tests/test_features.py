@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from castellan.functions import features as fx
 from castellan.operators import positions
 from castellan.plans.features import measurements as m
-from castellan.plans.features import reference_sql as sql
+from castellan.plans.features import sql_statements as sql
 
 from conftest import assert_same_rows, data_dir, duck
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from castellan.plans.rentals import payments, quality, questions
-from castellan.plans.rentals import reference_sql as sql
+from castellan.plans.rentals import sql_statements as sql
 
 from conftest import assert_same_rows, data_dir, duck
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castellan.functions import sale_records as sr
 from castellan.plans.sales import analytics, feed, load
-from castellan.plans.sales import reference_sql as sql
+from castellan.plans.sales import sql_statements as sql
 from castellan.sources import zones
 
 from conftest import assert_same_rows, data_dir, duck
