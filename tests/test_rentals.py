@@ -145,3 +145,32 @@ def test_top_k_and_ties_operators(spark):
     assert top_k_with_ties(frame, 3, [F.col("n").desc()]).count() == 4
     flat = spark.createDataFrame([(i, c) for i, c in enumerate([5, 5, 5, 4])], "id long, n long")
     assert top_k_with_ties(flat, 3, [F.col("n").desc()]).count() == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sketch_quartiles_and_bins_within_rank_bounds(spark, scale):
+    folder = data_dir(scale)
+    amounts = sorted(r.amount for r in spark.read.parquet(f"{folder}/payment.parquet")
+                     .where("amount IS NOT NULL").select("amount").collect())
+    n = len(amounts)
+    for r in payments.approx_percentiles(spark, folder).collect():
+        ranks = [i for i, v in enumerate(amounts) if v == r.value]
+        assert ranks, r
+        assert min(abs(i - r.p * n) for i in ranks) <= 0.01 * n + 1
+    bins = payments.approx_quantile_bins(spark, folder, k=10).join(
+        spark.read.parquet(f"{folder}/payment.parquet").select("payment_id", "amount"), "payment_id").collect()
+    assert all((r.bin is None) == (r.amount is None) for r in bins)
+    valued = sorted((r.amount, r.bin) for r in bins if r.amount is not None)
+    assert [b for _, b in valued] == sorted(b for _, b in valued)  # non-decreasing in amount
+    by_amount = {}
+    for a, b in valued:
+        by_amount.setdefault(a, set()).add(b)
+    assert all(len(s) == 1 for s in by_amount.values())  # equal amounts share a bin
+    # A bin may differ from the exact equal-count bin only near a boundary: within the
+    # sketch's rank error, widened by the row's tie group, which must move as a block.
+    m = len(valued)
+    ties = {a: sum(1 for x, _ in valued if x == a) for a in by_amount}
+    for pos, (a, b) in enumerate(valued):
+        if b != pos * 10 // m + 1:
+            nearest = min(abs(pos - j * m / 10) for j in range(1, 10))
+            assert nearest <= 0.01 * m + ties[a]
