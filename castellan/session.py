@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files of positions and streams once their frames are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (the rental-payment join keeps both sides) lives in RocksDB on the
+    # executors' disks instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
