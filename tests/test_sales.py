@@ -132,6 +132,9 @@ def test_zones_round_trip_and_replacement(spark, scratch):
     load.load_range(spark, second, raw_dir, stg_dir, start_date="2024-01-01", end_date="2024-01-01", shops=["s"])
     raw_rows = load.raw_zone_scan(spark, raw_dir).collect()
     assert sorted((r.shop, r.sale_date) for r in raw_rows) == [("s", "2024-01-02"), ("t", "2024-01-01"), ("t", "2024-01-01")]
+    # Its staging is cleared too, and the other keys keep theirs.
+    assert sorted((r.shop, r.sale_date) for r in load.avro_staging_scan(spark, stg_dir).collect()) == \
+        [("t", "2024-01-01"), ("t", "2024-01-01")]
     # A failed run leaves old data alone.
     third = _pages(spark, [(10, "t", "2024-01-01", 1, 500, None)])
     load.load_range(spark, third, raw_dir, stg_dir)
