@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.llm.tables import broadcast_if_small, connected_components, read_table, stored
+from castellan.llm.tables import (broadcast_if_small, connected_components, in_blocks, read_table,
+                                   stored)
 from castellan.llm.words import mix64, shingle_sets, text_slices
 
 WORDS_PER_SHINGLE = 5
@@ -22,30 +24,42 @@ SIMILARITY_PERCENT = 75
 BANDS = 32
 ROWS_PER_BAND = 4
 DOMAIN = 1 << 22
-FIRST_PIVOTS = 16
+# Rounds that compare a few random documents of a bucket with those not yet connected to them.
+ANCHOR_ROUNDS = 2
+ANCHORS = 2
+# Pairs whose signatures agree in fewer coordinates are never compared in full: at a similarity
+# of 0.75 that loses about one pair in 20,000.
+LEAST_AGREEMENT = 0.6
+BLOCK = 2048
 
 
-def _ranks() -> np.ndarray:
-    """The second permutation, continued past its end so that shifts wrap around."""
+def _shifted_ranks() -> np.ndarray:
+    """Row p holds the ranks of place p under all circular shifts of the second permutation."""
     ranks = np.random.Generator(np.random.PCG64(7)).permutation(DOMAIN).astype(np.uint32)
-    return np.concatenate([ranks, ranks[:BANDS * ROWS_PER_BAND]])
+    return np.lib.stride_tricks.sliding_window_view(
+        np.concatenate([ranks, ranks[:BANDS * ROWS_PER_BAND]]), BANDS * ROWS_PER_BAND)
 
 
-def _band_keys(shingles: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band: the shingles' smallest ranks under each circular shift."""
+def _signature(shingles: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The shingles' smallest rank under each circular shift."""
     # Taking hash bits after a bijective mix is the first permutation.
     places = (mix64(shingles) >> np.uint64(42)).astype(np.int64)
     low = windows[places[:4096]].min(axis=0)
     for i in range(4096, len(places), 4096):
         low = np.minimum(low, windows[places[i:i + 4096]].min(axis=0))
+    return low
+
+
+def _band_keys(signature: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of coordinates."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in low.reshape(BANDS, ROWS_PER_BAND).T:
+    for column in signature.reshape(BANDS, ROWS_PER_BAND).T:
         keys = mix64(keys * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64))
     return keys
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = np.lib.stride_tricks.sliding_window_view(_ranks(), BANDS * ROWS_PER_BAND)
+    windows = _shifted_ranks()
     for batch in batches:
         sizes, digests, bands = [], [], []
         for _, data, offsets in text_slices(batch.column(1)):
@@ -54,7 +68,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(shingles):
                     again = mix64(shingles ^ np.uint64(0x5851F42D4C957F2D))
                     digests.append(np.array([shingles.sum(), again.sum()], dtype=np.uint64).tobytes())
-                    bands.append(_band_keys(shingles, windows).view(np.int64))
+                    bands.append(_band_keys(_signature(shingles, windows)).view(np.int64))
                 else:
                     digests.append(None)
                     bands.append(None)
@@ -64,11 +78,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    windows = _shifted_ranks()
     for batch in batches:
-        sets = [s.tobytes() for _, data, offsets in text_slices(batch.column(1))
+        sets = [s for _, data, offsets in text_slices(batch.column(1))
                 for s in shingle_sets(data, offsets, WORDS_PER_SHINGLE)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())],
-                                         ["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
+             pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([_signature(s, windows).astype(np.uint16).tobytes() for s in sets], pa.binary())],
+            ["doc_id", "shingles", "size", "signature"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,52 +112,63 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(_overlaps, "a long, b long, shared long, total long"))
 
 
+def _sweep(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of unconnected documents of a bucket whose signatures agree well enough."""
+    rows = rows.sort_values(["bucket", "pair"], kind="stable")
+    bucket, pair, part, ids, sizes, component = (
+        rows[c].to_numpy() for c in ("bucket", "pair", "part", "doc_id", "size", "component"))
+    signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(len(rows), -1)
+    cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (pair[1:] != pair[:-1])) + 1
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(rows)]):
+        across = part[a:b].min() != part[a:b].max()   # two parts of a large bucket
+        for i in range(a, b - 1):
+            j = slice(i + 1, b)
+            fits = (component[j] != component[i]) & (
+                100 * np.minimum(sizes[j], sizes[i]) >= SIMILARITY_PERCENT * np.maximum(sizes[j], sizes[i]))
+            if across:
+                fits &= part[j] != part[i]
+            near = i + 1 + np.flatnonzero(fits)
+            near = near[(signatures[near] == signatures[i]).mean(axis=1) >= LEAST_AGREEMENT]
+            left.append(np.full(len(near), ids[i]))
+            right.append(ids[near])
+    left, right = np.concatenate(left), np.concatenate(right)
+    return pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right)}).drop_duplicates()
+
+
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect what is connected within the buckets, without listing all pairs.
 
-    Every bucket first compares its smallest document with the others. Documents not
-    linked to it become pivots themselves, in growing random lots. A linked document stays
-    only while the triangle inequality of the Jaccard distance leaves it a chance of a link
-    with an unlinked one. A bucket is finished when no unlinked document is left.
+    First every bucket compares its smallest document with the others, then a few random ones
+    with those that no link connects to them yet; that joins up large groups. In
+    what is left, all unconnected pairs of a bucket are screened by their signatures.
     """
-    links, lot = None, 0
-    linked = F.expr(f"100 * shared >= {SIMILARITY_PERCENT} * total")
-    reach = 1 - SIMILARITY_PERCENT / 100 + 1e-9
-    members = members.withColumn("open", F.lit(True))
-    while True:
-        if lot == 0:
-            pivots = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"))
-        else:
-            waiting = members.where("open")
-            share = waiting.groupBy("bucket").agg(F.count("*").alias("n"))
-            pivots = (waiting.join(share, "bucket")
-                      .where(F.pmod(F.xxhash64("doc_id", F.lit(lot)), F.ceil(F.col("n") / lot)) == 0)
-                      .select("bucket", F.col("doc_id").alias("pivot")))
-        met = stored(members.join(pivots, "bucket").where("doc_id <> pivot")
-                     .select("bucket", "doc_id", "open", "pivot",
-                             F.least("doc_id", "pivot").alias("a"),
-                             F.greatest("doc_id", "pivot").alias("b")), "minhash-met")
-        seen = stored(_compare(met.select("a", "b").distinct(), sets), "minhash-compared")
-        found = seen.where(linked).select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        if lot == 0:
-            left = (met.join(seen, ["a", "b"])
-                    .select("bucket", "doc_id", (~linked).alias("open"),
-                            (1 - F.col("shared") / F.col("total")).alias("far")))
-            least = (left.where("open").groupBy("bucket")
-                     .agg(F.min("far").alias("least"), F.count("*").alias("n_open")))
-            left = (left.join(least, "bucket")
-                    .where(F.col("open") | (F.col("far") >= F.col("least") - reach))
-                    .select("bucket", "doc_id", "open"))
-        else:
-            left = members.join(pivots.withColumnRenamed("pivot", "doc_id"), ["bucket", "doc_id"],
-                                "left_anti")
-        busy = left.groupBy("bucket").agg(F.count("*").alias("n"), F.max("open").alias("any_open"))
-        members = stored(left.join(busy.where("n > 1 and any_open").select("bucket"), "bucket"),
-                         "minhash-open")
-        if members.isEmpty():
-            return links
-        lot = FIRST_PIVOTS if lot == 0 else lot * 4
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        found = _compare(pairs.distinct(), sets)
+        return stored(found.where(f"100 * shared >= {SIMILARITY_PERCENT} * total").select("a", "b"),
+                      "minhash-links")
+
+    first = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
+    links = confirmed(members.join(first, "bucket").where("doc_id <> a").select("a", F.col("doc_id").alias("b")))
+    for turn in range(ANCHOR_ROUNDS + 1):
+        parts = broadcast_if_small(stored(connected_components(links), "minhash-parts"))
+        members = (members.select("bucket", "doc_id")
+                   .join(parts, F.col("doc_id") == F.col("node"), "left")
+                   .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+        apart = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                               F.max("component").alias("high"))
+                 .where("n > 2 and low < high").select("bucket", "n"))
+        members = stored(members.join(apart, "bucket"), "minhash-apart")
+        if turn == ANCHOR_ROUNDS:
+            screened = (in_blocks(members.drop("n"), "bucket", "doc_id", BLOCK)
+                        .join(sets.select("doc_id", "size", "signature"), "doc_id")
+                        .groupBy("lot").applyInPandas(_sweep, "a long, b long"))
+            return links.unionByName(confirmed(screened))
+        anchors = (members.where(F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col("n") / ANCHORS)) == 0)
+                   .select("bucket", F.col("doc_id").alias("anchor"), F.col("component").alias("other")))
+        met = members.join(anchors, "bucket").where("component <> other")
+        links = links.unionByName(confirmed(met.select(F.least("doc_id", "anchor").alias("a"),
+                                                       F.greatest("doc_id", "anchor").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(members.join(crowded, "bucket"), "minhash-members")
     wanted = broadcast_if_small(stored(members.select("doc_id").distinct(), "minhash-wanted"))
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, shingles binary"), "minhash-sets")
+                  .mapInArrow(_sets, "doc_id long, shingles binary, size long, signature binary"), "minhash-sets")
     parts = connected_components(_links(members, sets))
     head = F.coalesce("head", "doc_id")
     return (signed.select("doc_id", "n_shingles").join(copies, "doc_id", "left")

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.llm.tables import broadcast_if_small, connected_components, read_table, stored
+from castellan.llm.tables import (broadcast_if_small, connected_components, in_blocks, read_table,
+                                   stored)
 from castellan.llm.words import mix64
 
 COSINE = 0.93
@@ -26,7 +27,6 @@ NEIGHBOURS = 3
 # with probability 0.8, and of one of five tables with 0.9997.
 WIDTH = 1.4
 BLOCK = 2048
-ROWS_PER_TASK = 20_000
 
 
 def _d8(x: np.ndarray) -> np.ndarray:
@@ -149,17 +149,7 @@ def linked_embeddings(vectors: DataFrame) -> DataFrame:
     placed = stored(vectors.select("vec_id", "embedding", F.col("label").cast("long").alias("label"))
                     .mapInArrow(_place, "vec_id long, vector binary, cells array<long>"), "lattice-placed")
     members = placed.select("vec_id", F.posexplode("cells").alias("slot", "cell"))
-    crowd = (members.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-             .select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    met = (members.join(crowd, "cell")
-           .withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-           .withColumn("pair", F.explode(F.transform(
-               F.sequence(F.lit(0), F.col("parts") - 1),
-               lambda x: F.least(x, "part") * F.col("parts") + F.greatest(x, "part")))))
-    met = stored(met.select("vec_id", "slot", "cell", "part", "pair"), "lattice-met")
-    lots = 1 + met.count() // ROWS_PER_TASK
-    found = stored(met.join(placed, "vec_id")
-                   .groupBy(F.pmod(F.xxhash64("cell", "pair"), F.lit(lots)).alias("lot"))
+    found = stored(in_blocks(members, "cell", "vec_id", BLOCK).join(placed, "vec_id").groupBy("lot")
                    .applyInPandas(_compare, "vec_id long, low long, n long"), "lattice-links")
     parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))

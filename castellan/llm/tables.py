@@ -9,6 +9,7 @@ from castellan.session import scratch_dir
 
 # A side is broadcast only when it is counted to hold at most this many narrow rows.
 BROADCAST_ROWS = 200_000
+ROWS_PER_LOT = 20_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     return (edges.toDF("node", "component")
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")))
             .distinct())
+
+
+def in_blocks(members: DataFrame, key: str, unit: str, block: int) -> DataFrame:
+    """Spread the groups of (key, unit) so that all pairs of a group can meet in bounded parts.
+
+    A group of more than ``block`` units is cut into parts by hash; each row is repeated
+    for every pair of parts that its own belongs to. Groups of one unit are left out. Adds
+    ``part``, ``pair`` and ``lot``: rows of equal key and pair share a lot, and lots
+    hold about ``ROWS_PER_LOT`` rows each.
+    """
+    crowd = (members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+             .select(key, F.ceil(F.col("n") / block).cast("int").alias("parts")))
+    met = (members.join(crowd, key)
+           .withColumn("part", F.pmod(F.xxhash64(unit), "parts").cast("int"))
+           .withColumn("pair", F.explode(F.transform(
+               F.sequence(F.lit(0), F.col("parts") - 1),
+               lambda x: F.least(x, "part") * F.col("parts") + F.greatest(x, "part"))))
+           .drop("parts"))
+    met = stored(met, "blocks")
+    lots = 1 + met.count() // ROWS_PER_LOT
+    return met.withColumn("lot", F.pmod(F.xxhash64(key, "pair"), F.lit(lots)))
