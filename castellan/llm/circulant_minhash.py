@@ -25,8 +25,8 @@ BANDS = 32
 ROWS_PER_BAND = 4
 DOMAIN = 1 << 22
 # Rounds that compare a few random documents of a bucket with those not yet connected to them.
-ANCHOR_ROUNDS = 2
-ANCHORS = 2
+ANCHOR_ROUNDS = 4
+ANCHORS = 3
 # Pairs whose signatures agree in fewer coordinates are never compared in full: at a similarity
 # of 0.75 that loses about one pair in 20,000.
 LEAST_AGREEMENT = 0.6

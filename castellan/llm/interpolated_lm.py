@@ -24,7 +24,7 @@ from castellan.llm.golomb_dedup import golomb_decode, golomb_encode
 from castellan.llm.tables import read_table, stored
 from castellan.llm.words import mix64, text_slices, word_hashes
 
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 # The end of a text is a word of its own and the context of the next text's first word.
 END = np.uint64(0x2545F4914F6CDD1D)
 PAIR = np.uint64(1 << 63)
@@ -33,7 +33,7 @@ ROUNDS = 60
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as numbers of distinct words, in blocks of about four million words."""
+    """Documents as numbers of distinct words, in blocks of bounded size."""
     held: list[tuple] = []
 
     def block() -> pa.RecordBatch:
@@ -135,14 +135,30 @@ def fit_weights(counted: DataFrame, ends: int, n: int, vocabulary: int) -> np.nd
     """
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [np.zeros((0, 3), dtype=np.int64)]
-            for word, pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                bucket, *shares = _shares(np.frombuffer(word, np.int64), np.frombuffer(pair, np.int64), ends, n, 1)
-                keys.append(np.stack([bucket, *(np.where(s > 0, np.rint(-STEPS * np.log2(np.maximum(s, 1e-18))), -1)
-                                                for s in shares)], axis=1).astype(np.int64))
-            found, times = np.unique(np.concatenate(keys), axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*found.T, times)],
-                                             ["bucket", "pair", "word", "times"])
+            codes, totals, waiting = [], [], 0
+
+            def fold() -> None:
+                found, times = np.unique(np.concatenate(codes), return_counts=True)
+                totals.append(pa.RecordBatch.from_arrays(
+                    [*(pa.array((found >> k & 0xFFFF) - 1) for k in (32, 16, 0)), pa.array(times)],
+                    ["bucket", "pair", "word", "times"]))
+                codes.clear()
+
+            for word, pair in zip(batch.column(0), batch.column(1)):
+                word, pair = (np.frombuffer(x.as_buffer(), dtype=np.int64) for x in (word, pair))
+                code, *shares = _shares(word, pair, ends, n, 1)
+                code = code.astype(np.int64) + 1
+                for s in shares:
+                    steps = np.where(s > 0, np.rint(-STEPS * np.log2(np.maximum(s, 1e-18))), -1)
+                    code = code << 16 | steps.astype(np.int64) + 1
+                codes.append(code)
+                waiting += len(code)
+                if waiting > 500_000:
+                    fold()
+                    waiting = 0
+            if codes:
+                fold()
+            yield from totals
 
     rows = (counted.where("not held_out").select("words", "pairs")
             .mapInArrow(cells, "bucket long, pair long, word long, times long")

@@ -54,10 +54,23 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for first, data, offsets in text_slices(batch.column(1)):
-            (key, row, place, _, _), _ = anchors(data, offsets)
+            (key, row, _, _, _), _ = anchors(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), pa.array(ids[first + row]),
-                 pa.array(place - offsets[row])], ["anchor", "doc_id", "place"])
+                 pa.array(np.arange(len(row)) - np.searchsorted(row, row))], ["anchor", "doc_id", "number"])
+
+
+def _pack_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two bits for each anchor of a document: repeated, and common."""
+    for batch in batches:
+        marks = []
+        for own in batch.column(1):
+            own = own.values.to_numpy()
+            bits = np.zeros((int(own.max() >> 1) + 1, 2), dtype=np.uint8)
+            bits[own >> 1, 0] = 1
+            bits[own >> 1, 1] = own & 1
+            marks.append(np.packbits(bits).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.binary())], ["doc_id", "marks"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,11 +83,9 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             keep, common = np.zeros(len(key), dtype=bool), np.zeros(len(key), dtype=bool)
             bounds = np.searchsorted(row, np.arange(len(offsets)))
             for k in range(len(offsets) - 1):
-                marked = marks[first + k].values.to_numpy()
-                own = slice(bounds[k], bounds[k + 1])
-                local = place[own] - offsets[k]
-                keep[own] = np.isin(local, marked >> 1)
-                common[own] = np.isin(local, marked[(marked & 1) == 1] >> 1)
+                bits = np.unpackbits(np.frombuffer(marks[first + k].as_buffer(), dtype=np.uint8)).reshape(-1, 2)
+                own = slice(bounds[k], min(bounds[k] + len(bits), bounds[k + 1]))
+                keep[own], common[own] = bits[:own.stop - own.start].T
             # Common anchors: one row for each single string, keyed by its hash.
             some, each = np.flatnonzero(keep & ~common), np.flatnonzero(keep & common)
             times = end[each] - start[each]
@@ -193,21 +204,29 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[new], "start": at[new], "n": np.diff(new, append=len(doc))})
 
 
+def _pack_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes under a document's repeated strings, as start and end of maximal spans."""
+    for batch in batches:
+        spans = []
+        for own in batch.column(1):
+            start, n = (own.values.field(k).to_numpy() for k in (0, 1))
+            order = np.argsort(start, kind="stable")
+            start, end = start[order], np.maximum.accumulate((start + n + LENGTH - 1)[order])
+            new = np.append(True, start[1:] > end[:-1])
+            spans.append(np.stack([start[new], end[np.append(new[1:], True)]], axis=1).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.binary())], ["doc_id", "spans"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs, rows = batch.column(2), []
+        spans, rows = batch.column(2).to_pylist(), []
         for first, data, offsets in text_slices(batch.column(1)):
             for k in range(len(offsets) - 1):
-                text = data[offsets[k]:offsets[k + 1]]
-                steps = np.zeros(len(text) + 1, dtype=np.int32)
-                if runs[first + k].is_valid:
-                    own = runs[first + k].values
-                    start, n = own.field(0).to_numpy(), own.field(1).to_numpy()
-                    np.add.at(steps, start, 1)
-                    np.add.at(steps, start + n + LENGTH - 1, -1)
-                gone = np.cumsum(steps[:-1]) > 0
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(text), int(gone.sum()), spans, text[~gone].tobytes()))
+                text = data[offsets[k]:offsets[k + 1]].tobytes()
+                gone = np.frombuffer(spans[first + k] or b"", dtype=np.int64).reshape(-1, 2)
+                edges = [0, *gone.ravel().tolist(), len(text)]
+                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                rows.append((len(text), len(text) - len(kept), len(gone), kept))
         columns = list(zip(*rows)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
@@ -223,11 +242,12 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     are read; an empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = stored(texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, place long"), "suffix-anchors")
+    found = stored(texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, number long"), "suffix-anchors")
     twice = (found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
              .select("anchor", (F.col("times") > COMMON_ANCHOR).cast("long").alias("common")))
     marks = stored(found.join(twice, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.col("place") * 2 + F.col("common")).alias("marks")), "suffix-marks")
+        F.collect_list(F.col("number") * 2 + F.col("common")).alias("marks"))
+        .mapInArrow(_pack_marks, "doc_id long, marks binary"), "suffix-marks")
     around = stored(texts.join(broadcast_if_small(marks), "doc_id").select("doc_id", "text", "marks").mapInArrow(
         _surroundings, "anchor long, doc_id long, start long, n long, inset long, around binary"), "suffix-around")
     compared = around.where("around is not null")
@@ -235,8 +255,9 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     runs = (compared.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(lots)).alias("lot"))
             .applyInPandas(_repeats, "doc_id long, start long, n long")
             .unionByName(around.where("around is null").select("doc_id", "start", "n")))
-    runs = stored(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "suffix-runs")
-    return (texts.join(broadcast_if_small(runs), "doc_id", "left").select("doc_id", "text", "runs")
+    spans = stored(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+                   .mapInArrow(_pack_spans, "doc_id long, spans binary"), "suffix-spans")
+    return (texts.join(broadcast_if_small(spans), "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

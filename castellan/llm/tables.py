@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from castellan.session import scratch_dir
 
-# A side is broadcast only when it is counted to hold at most this many narrow rows.
+# A side is broadcast only when it is counted to hold at most this much.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 ROWS_PER_LOT = 20_000
 
 
@@ -28,11 +29,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when the stored frame has at most ``rows`` rows.
+    """Hint a broadcast when the stored frame has at most ``rows`` rows and few bytes in them.
 
     Beyond that the frame is returned as it is and the join shuffles both sides.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    wide = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    n, size = df.limit(rows + 1).agg(F.count("*"), F.sum(sum(wide, F.lit(0)).cast("long"))).first()
+    return F.broadcast(df) if n <= rows and (size or 0) <= BROADCAST_BYTES else df
 
 
 def connected_components(links: DataFrame) -> DataFrame:
