@@ -27,9 +27,6 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 ROW_ID = "measurement_id"
 LABEL = "species"
 STAGING_VIEW = "stg_measurements"
-# Above this many distinct classes one-hot columns are refused; label codes switch to
-# a distributed dense rank.
-MAX_LEVELS = 1000
 
 
 @dataclass
@@ -78,13 +75,11 @@ def fit_statistics(df: DataFrame, columns=MEASUREMENTS, percentiles=(0.25, 0.5,
     return stats
 
 
-def class_levels(df: DataFrame, label: str = LABEL, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-NULL class values in ascending code-point order (bounded)."""
-    values = (df.select(label).where(F.col(label).isNotNull()).distinct()
-              .orderBy(F.col(label).asc()).limit(max_levels + 1).collect())
-    if len(values) > max_levels:
-        raise ValueError(f"{label} has more than {max_levels} distinct values")
-    return [r[0] for r in values]
+def class_levels(df: DataFrame, label: str = LABEL) -> list[str]:
+    """Distinct non-NULL class values in ascending code-point order: one column each in the
+    indicator tables, so they are part of the schema."""
+    values = df.select(label).where(F.col(label).isNotNull()).distinct().collect()
+    return sorted(r[0] for r in values)
 
 
 def _pct(stats: FittedStats, c: str, p: float):
@@ -215,12 +210,7 @@ def interact_all_pairs(spark: SparkSession, source) -> DataFrame:
 def encode_label(spark: SparkSession, source) -> DataFrame:
     """Species coded by ascending value order; NULL takes the code after the largest."""
     df = measurements(spark, source)
-    try:
-        levels = class_levels(df)
-    except ValueError:
-        coded = positions.dense_codes(df.select(ROW_ID, LABEL), LABEL, "species_label_encoded")
-        return coded.select(ROW_ID, LABEL, "species_label_encoded")
-    return df.select(ROW_ID, LABEL, fx.label_code(LABEL, levels).alias("species_label_encoded"))
+    return df.select(ROW_ID, LABEL, fx.label_code(LABEL, class_levels(df)).alias("species_label_encoded"))
 
 
 def encode_one_hot(spark: SparkSession, source) -> DataFrame:

@@ -40,7 +40,7 @@ def rental_questions_report(spark: SparkSession, source, output_dir: str | None
         for name in QUESTIONS:
             answer = getattr(questions, name)(spark, shared)
             path = f"{output_dir}/{name}"
-            answer.coalesce(1).write.mode("overwrite").parquet(path)
+            answer.write.mode("overwrite").parquet(path)
             rows.append((name, spark.read.parquet(path).count(), path))
     finally:
         frames["rental"].unpersist()

@@ -77,7 +77,8 @@ def approx_distinct_clients_per_date(spark: SparkSession, source, lg_config_k: i
     switches to registers, so a date with few clients is counted exactly.
     """
     rows = staged(spark, source).where(F.col("client").isNotNull())
-    sketch = rows.groupBy("purchase_date").agg(F.hll_sketch_agg("client", lg_config_k).alias("_s"))
+    # The sketch passes over empty texts, so every client gets a letter in front.
+    sketch = rows.groupBy("purchase_date").agg(F.hll_sketch_agg(F.concat(F.lit("x"), "client"), lg_config_k).alias("_s"))
     return sketch.select("purchase_date", F.hll_sketch_estimate("_s").cast("double").alias("clients_est"))
 
 

@@ -61,7 +61,7 @@ def select_pages(pages: DataFrame, start_date: str | None = None, end_date: str
 def classified_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``_items`` (array<variant> of a JSON-array body), ``_end`` and ``_bad``."""
     items = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    out = pages.select("run_id", "shop", "sale_date", "page", "status", "fetched_at", items.alias("_items"))
+    out = pages.select("run_id", "shop", "sale_date", "page", "status", "fetched_at", items.alias("_items"), "body")
     ok_array = (F.col("status") == 200) & F.col("_items").isNotNull()
     end = (F.col("status") == 404) | (ok_array & (F.size("_items") == 0))
     return out.withColumn("_end", end).withColumn("_bad", ~end & ~ok_array)
@@ -95,9 +95,14 @@ def raw_elements(pages: DataFrame, effective: DataFrame | None = None) -> DataFr
         effective = effective_runs(run_outcomes(pages))
     c = classified_pages(pages).drop("shop", "sale_date")
     data = c.join(effective, "run_id").where(F.col("page") < F.col("end_page"))
-    exploded = data.select(*KEY, "run_id", "page", F.posexplode("_items").alias("_p", "_v"))
+    # Objects keep the text they came with (a price of 12.0 stays one); other elements, which
+    # that reading would unquote, are written from the VARIANT.
+    texts = F.from_json("body", "array<string>")
+    exploded = data.withColumn("_texts", texts).select(
+        *KEY, "run_id", "page", "_texts", F.posexplode("_items").alias("_p", "_v"))
+    record = F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.get("_texts", F.col("_p")))
     return exploded.select(*KEY, "run_id", "page", (F.col("_p") + 1).cast("int").alias("pos"),
-                           F.to_json("_v").alias("record"), "_v")
+                           F.coalesce(record, F.to_json("_v")).alias("record"), "_v")
 
 
 def raw_records(pages: DataFrame, effective: DataFrame | None = None) -> DataFrame:

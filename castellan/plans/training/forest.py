@@ -46,9 +46,12 @@ class ForestSettings:
     # from the trees on every pass (checkpointed every 10 levels).
     cache_node_ids: bool = True
     checkpoint_interval: int = 10
-    # Rows per training partition: each tree level is one pass with per-task overhead,
-    # so partitions are sized by rows (never more than the cluster's cores).
-    rows_per_partition: int = 4000
+    # Rows are sampled per partition, so a fixed number of them, dealt by row id, gives the
+    # same forest whatever the size of the cluster.
+    partitions: int = 8
+    # Bound of the training rows that trees are grown on, chosen by a seeded hash of the row
+    # id: full-depth trees live on the driver. Accuracy always covers all rows.
+    fit_rows: int = 1_000_000
 
     def classifier(self) -> RandomForestClassifier:
         return RandomForestClassifier(
@@ -58,10 +61,6 @@ class ForestSettings:
             maxBins=self.max_bins, maxMemoryInMB=self.max_memory_mb, minInstancesPerNode=1,
             cacheNodeIds=self.cache_node_ids, checkpointInterval=self.checkpoint_interval)
 
-    def partitions(self, spark, n_rows: int) -> int:
-        cores = max(1, spark.sparkContext.defaultParallelism)
-        return max(1, min(cores, math.ceil(n_rows / self.rows_per_partition)))
-
 
 # ---------------------------------------------------------------- assembling and splitting
 
@@ -117,7 +116,9 @@ def _vectors(rows: DataFrame, positions: list[int] | None) -> DataFrame:
 def fit_and_score(rows: DataFrame, names: list[str], positions: list[int] | None,
                   settings: ForestSettings, model_type: str) -> ModelReport:
     data = _vectors(rows, positions)
-    model = settings.classifier().fit(data.where(~F.col("is_test")))
+    training = data.where(~F.col("is_test"))
+    chosen = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit("fit"), F.col(ROW_ID)), F.lit(max(1, training.count())))
+    model = settings.classifier().fit(training.where(chosen < settings.fit_rows))
     scored = model.transform(data).select("label", "prediction", "is_test")
     correct = (F.col("label") == F.col("prediction")).cast("double")
     acc = scored.groupBy("is_test").agg(F.avg(correct).alias("acc")).collect()
@@ -156,7 +157,7 @@ def train(feature_table: DataFrame, settings: ForestSettings | None = None, test
     checkpoint_dir(spark)
     labelled = assembled.join(split(assembled, test_size, seed), ROW_ID)
     counts = {r["is_test"]: r["count"] for r in labelled.groupBy("is_test").count().collect()}
-    rows = labelled.repartition(settings.partitions(spark, sum(counts.values())), ROW_ID).cache()
+    rows = labelled.repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache()
     try:
         full = fit_and_score(rows, names, None, settings, "full_model")
         chosen = top_features(full)

@@ -1,12 +1,13 @@
 """Training jobs over the measurements table.
 
 ``features_to_model`` is the scheduled end-to-end job. The other functions expose
-its steps one by one; they share one training run per session and table folder,
-because every step after the split reads the same two fitted forests.
+its steps one by one. Those after the split train anew unless they are given the
+``TrainingRun`` to report on.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from castellan.plans.features import measurements as mf
 from castellan.plans.training import forest
 from castellan.session import scratch_dir
 
-_RUNS: dict = {}
+_LOG = logging.getLogger(__name__)
 
 
 def _feature_table(spark: SparkSession, source) -> DataFrame:
@@ -23,17 +24,15 @@ def _feature_table(spark: SparkSession, source) -> DataFrame:
 
 
 def training_run(spark: SparkSession, source, run_timestamp: datetime | None = None) -> forest.TrainingRun:
-    """The training run of ``source`` in this session (fitted once, then reused)."""
-    key = (id(spark), source if isinstance(source, str) else id(source))
-    if key not in _RUNS or run_timestamp is not None:
-        _RUNS[key] = forest.train(_feature_table(spark, source), run_timestamp=run_timestamp)
-    return _RUNS[key]
+    """Build the features of ``source`` and train both forests on them."""
+    return forest.train(_feature_table(spark, source), run_timestamp=run_timestamp)
 
 
 def assemble_features(spark: SparkSession, source) -> DataFrame:
     """measurement_id, label and the 48 features as ARRAY<DOUBLE>; rows with a NULL
-    feature are left out (their number is logged by ``forest.assemble``)."""
-    assembled, _ = forest.assemble(_feature_table(spark, source))
+    feature are left out and their number is logged."""
+    assembled, dropped = forest.assemble(_feature_table(spark, source))
+    _LOG.warning("%d rows with a NULL feature left out", dropped)
     return assembled
 
 
@@ -49,50 +48,52 @@ def _report_frame(spark: SparkSession, report: forest.ModelReport) -> DataFrame:
         "model_type STRING, train_accuracy DOUBLE, test_accuracy DOUBLE, features_count INT")
 
 
-def forest_full_model(spark: SparkSession, source) -> DataFrame:
+def forest_full_model(spark: SparkSession, source, run: forest.TrainingRun | None = None) -> DataFrame:
     """Train and test accuracy of the 100-tree forest on all 48 features."""
-    return _report_frame(spark, training_run(spark, source).full)
+    return _report_frame(spark, (run or training_run(spark, source)).full)
 
 
-def retrain_top_features(spark: SparkSession, source) -> DataFrame:
+def retrain_top_features(spark: SparkSession, source, run: forest.TrainingRun | None = None) -> DataFrame:
     """Train and test accuracy of the forest refitted on the five top features."""
-    return _report_frame(spark, training_run(spark, source).top5)
+    return _report_frame(spark, (run or training_run(spark, source)).top5)
 
 
-def feature_importance(spark: SparkSession, source) -> DataFrame:
+def feature_importance(spark: SparkSession, source, run: forest.TrainingRun | None = None) -> DataFrame:
     """Impurity importance of each of the 48 features in the full forest."""
-    report = training_run(spark, source).full
+    report = (run or training_run(spark, source)).full
     return spark.createDataFrame(list(zip(report.features, report.importances)),
                                  "feature STRING, importance DOUBLE")
 
 
-def select_top_features(spark: SparkSession, source) -> DataFrame:
+def select_top_features(spark: SparkSession, source, run: forest.TrainingRun | None = None) -> DataFrame:
     """The five most important features, ranked 1..5 (ties by name)."""
-    top = training_run(spark, source).top
+    top = (run or training_run(spark, source)).top
     return spark.createDataFrame([(name, i + 1) for i, name in enumerate(top)], "feature STRING, rnk INT")
 
 
 def metrics_history_append(spark: SparkSession, source, history_dir: str | None = None,
-                           run_timestamp: datetime | None = None) -> DataFrame:
+                           run_timestamp: datetime | None = None,
+                           run: forest.TrainingRun | None = None) -> DataFrame:
     """Append the run's two model rows to the metrics history; returns them."""
-    run = training_run(spark, source, run_timestamp)
+    run = run or training_run(spark, source, run_timestamp)
     history_dir = history_dir or scratch_dir(spark, "history")
     return forest.append_history(spark, f"{history_dir}/model_metrics", forest.metrics_rows(run),
                                  forest.METRICS_SCHEMA)
 
 
 def importance_history_append(spark: SparkSession, source, history_dir: str | None = None,
-                              run_timestamp: datetime | None = None) -> DataFrame:
+                              run_timestamp: datetime | None = None,
+                              run: forest.TrainingRun | None = None) -> DataFrame:
     """Append the full model's importances, once, to the importance history."""
-    run = training_run(spark, source, run_timestamp)
+    run = run or training_run(spark, source, run_timestamp)
     history_dir = history_dir or scratch_dir(spark, "history")
     return forest.append_history(spark, f"{history_dir}/feature_importance", forest.importance_rows(run),
                                  forest.IMPORTANCE_SCHEMA)
 
 
-def training_summary(spark: SparkSession, source) -> DataFrame:
+def training_summary(spark: SparkSession, source, run: forest.TrainingRun | None = None) -> DataFrame:
     """One row: the top features and both test accuracies."""
-    return forest.summary_frame(spark, training_run(spark, source))
+    return forest.summary_frame(spark, (run or training_run(spark, source)))
 
 
 def features_to_model(spark: SparkSession, source, output_dir: str | None = None,

@@ -70,11 +70,11 @@ def resolve_fetcher(options: dict):
     return getattr(importlib.import_module(module), name)(options)
 
 
-def pages_of_key(fetch, shop: str, sale_date: str, max_pages: int):
+def pages_of_key(fetch, shop: str, sale_date: str, max_pages: int | None = None):
     """Yield (page, pos, record) of one key, stopping at a 404 or an empty page."""
     page = 1
     while True:
-        if page > max_pages:
+        if max_pages is not None and page > max_pages:
             raise RuntimeError(f"{shop} {sale_date}: more than {max_pages} pages")
         status, body = fetch(shop, sale_date, page)
         if status == 404:
@@ -99,9 +99,9 @@ class PagedFeedReader(DataSourceReader):
 
     def partitions(self):
         if self.options.get("keys"):
-            pairs = [k.split("|", 1) for k in self.options["keys"].split(",") if k]
+            pairs = json.loads(self.options["keys"])
             return [FeedKey(shop, date.fromisoformat(day).isoformat()) for shop, day in pairs]
-        shops = [s for s in self.options.get("shops", "").split(",") if s]
+        shops = json.loads(self.options.get("shops", "[]"))
         start = date.fromisoformat(self.options["start_date"])
         end = date.fromisoformat(self.options.get("end_date", self.options["start_date"]))
         if end < start:
@@ -111,7 +111,7 @@ class PagedFeedReader(DataSourceReader):
 
     def read(self, partition: FeedKey):
         fetch = resolve_fetcher(self.options)
-        max_pages = int(self.options.get("max_pages", 10000))
+        max_pages = int(self.options["max_pages"]) if "max_pages" in self.options else None
         for page, pos, record in pages_of_key(fetch, partition.shop, partition.sale_date, max_pages):
             yield partition.shop, partition.sale_date, page, pos, record
 
@@ -138,9 +138,9 @@ def read_feed(spark, shops: list[str] | None = None, start_date: str | None = No
     register(spark)
     reader = spark.read.format("paged_feed")
     if keys is not None:
-        reader = reader.option("keys", ",".join(f"{shop}|{day}" for shop, day in keys))
+        reader = reader.option("keys", json.dumps([list(key) for key in keys]))
     else:
-        reader = (reader.option("shops", ",".join(shops or [])).option("start_date", start_date)
+        reader = (reader.option("shops", json.dumps(shops or [])).option("start_date", start_date)
                   .option("end_date", end_date or start_date))
     for key, value in options.items():
         reader = reader.option(key, str(value))

@@ -20,5 +20,5 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str = MEASUREMENT_SEE
 
 def write_csv_seed(df: DataFrame, path: str) -> None:
     """Write a seed file with a header, NULL as an empty field."""
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "")
+    (df.write.mode("overwrite").option("header", True).option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -121,3 +121,13 @@ def test_feature_table_columns(spark):
     assert table.columns[1:49] == features
     assert table.columns[49:51] == ["species", "species_label_encoded"]
     assert all(c.startswith("species_") for c in table.columns[51:])
+
+
+def test_any_number_of_species(spark):
+    frame = spark.range(1001).selectExpr(
+        "id AS measurement_id", "1.0D AS sepal_length", "2.0D AS sepal_width", "3.0D AS petal_length",
+        "4.0D AS petal_width", "format_string('s%04d', id) AS species")
+    source = {"measurements": frame}
+    codes = {r.measurement_id: r.species_label_encoded for r in m.encode_label(spark, source).collect()}
+    assert codes == {i: i for i in range(1001)}
+    assert len(m.encode_one_hot(spark, source).columns) == 1002

@@ -178,3 +178,19 @@ def test_sketches_within_bounds(spark):
     for r in analytics.approx_price_quantiles(spark, rows).collect():
         ranks = [i for i, v in enumerate(prices) if v == r.price]
         assert ranks and min(abs(i - r.p * n) for i in ranks) <= 0.01 * n
+
+
+def test_raw_records_keep_the_text_they_came_with(spark):
+    # Invented page: one price with a fraction part, which the sale schema does not allow.
+    good = '{"client":"Ann","purchase_date":"2024-01-01","product":"TV","price":12}'
+    bad = '{"client":"Bo","purchase_date":"2024-01-01","product":"TV","price":12.0}'
+    at = datetime(2024, 1, 2)
+    pages = [(1, 1, "s", "2024-01-01", 1, 200, at, f'[{good}, {bad}, "text", null, 7]'),
+             (2, 1, "s", "2024-01-01", 2, 404, at, None),
+             (3, 2, "s", "2024-01-02", 1, 200, at, f"[{good}]"), (4, 2, "s", "2024-01-02", 2, 404, at, None)]
+    source = {"api_pages": spark.createDataFrame(
+        pages, "fetch_id long, run_id long, shop string, sale_date string, page int, status int, "
+               "fetched_at timestamp, body string")}
+    records = feed.ingest_pages_to_raw(spark, source).orderBy("sale_date", "pos").collect()
+    assert [r.record for r in records] == [good, bad, '"text"', "null", "7", good]
+    assert [r.sale_date for r in feed.raw_to_staging(spark, source).collect()] == ["2024-01-02"]

@@ -47,11 +47,11 @@ def test_pages_of_key_stops_and_fails():
 
 
 def test_source_plans_one_partition_per_key():
-    reader = paged_feed.PagedFeedReader({"shops": "a,b", "start_date": "2024-01-30", "end_date": "2024-02-01"})
+    reader = paged_feed.PagedFeedReader({"shops": '["a, b", "c"]', "start_date": "2024-01-30", "end_date": "2024-02-01"})
     keys = [(p.shop, p.sale_date) for p in reader.partitions()]
-    assert len(keys) == 6 and ("b", "2024-02-01") in keys
+    assert len(keys) == 6 and ("a, b", "2024-02-01") in keys
     with pytest.raises(ValueError):
-        paged_feed.PagedFeedReader({"shops": "a", "start_date": "2024-02-01", "end_date": "2024-01-01"}).partitions()
+        paged_feed.PagedFeedReader({"shops": '["a"]', "start_date": "2024-02-01", "end_date": "2024-01-01"}).partitions()
 
 
 def test_rental_report_writes_every_question(spark, scratch):
