@@ -7,6 +7,7 @@ puts the tokens of whole texts together from them.
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 import re
@@ -25,6 +26,10 @@ _UNUSUAL = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\
                       rb"|\xe2\x81\x9f|\xe3\x80\x80|<\|")
 
 
+# Split pattern of byte-level vocabularies: contractions, words, numbers, other marks, white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """First byte of every piece; the pieces cover the slice without gaps.
 
@@ -111,9 +116,28 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-def tokenizer_encoder(path: str) -> ChunkEncoder:
-    """Encodes with a tokenizers file, special strings as the library handles them by default."""
+@functools.lru_cache(maxsize=2)
+def load_ranks(path: str):
+    """The encoding of a rank file, once per worker process."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={})
+
+
+def tokenizer_encoder(path: str, ranks_path: str | None = None) -> ChunkEncoder:
+    """Encodes with a tokenizers file, special strings as the library handles them by default.
+
+    ``ranks_path`` may name the same vocabulary as a rank file, which encodes short pieces
+    several times faster; pieces that may hold a special string still go to the tokenizer.
+    """
     tokenizer = load_tokenizer(path)
+    if ranks_path is not None:
+        ordinary = load_ranks(ranks_path).encode_ordinary
+        return ChunkEncoder(lambda texts: [
+            tokenizer.encode(t, add_special_tokens=False).ids if "<|" in t else ordinary(t) for t in texts])
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [e.ids for i in range(0, len(texts), 2000)

@@ -18,12 +18,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from castellan.llm.chunks import ChunkEncoder, tokenizer_file
+from castellan.llm.chunks import SPLIT_PATTERN, ChunkEncoder, tokenizer_file
 from castellan.llm.tables import read_table
 
-# Split pattern of the rank files: contractions, words, numbers, other marks, white space.
-SPLIT = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT = regex.compile(SPLIT_PATTERN)
 NO_MERGE = np.int64(1) << 40
 
 

@@ -111,17 +111,17 @@ class Packer:
         return rows
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, ranks_path: str | None = None) -> DataFrame:
     """One row per piece: its document, place in the document, sequence and place in that.
 
     A document's ids are those of the tokenizers file without added special tokens, then id 0;
     a null or empty text is that one id. doc_tokens counts them all. Each id lies in one
     piece, each sequence holds at most 1024 and only full powers of two occur, so nothing is
-    padded. ``context`` is the sequence's length, ``step_group`` its training step. Only doc_id
+    padded. ``ranks_path`` may name the same vocabulary as a rank file. ``context`` is the sequence's length, ``step_group`` its training step. Only doc_id
     and text are read; an empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_encoder(tokenizer_path)
+        encoder = tokenizer_encoder(tokenizer_path, ranks_path)
         packer = Packer(TaskContext.get().partitionId())
         names = [part.split()[0].strip("`") for part in SCHEMA.split(", ")]
 
@@ -142,4 +142,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a folder packed into sequences of at most 1024 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                          tokenizer_file("byte_bpe_50k.tiktoken"))

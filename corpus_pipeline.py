@@ -39,7 +39,7 @@ def repeated_substrings(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [("language identification", language), ("exact deduplication", exact_copies),

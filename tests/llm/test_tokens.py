@@ -66,10 +66,11 @@ def test_counts_equal_the_library_and_come_from_the_cache(spark, docs, scratch,
     assert count_cache.count_tokens(docs.limit(0), tokenizer_file(name), cache).count() == 0
 
 
-def test_packing_round_trip(docs):
-    path = tokenizer_file("byte_bpe_50k.json")
+@pytest.mark.parametrize("ranks", [None, "byte_bpe_50k.tiktoken"])
+def test_packing_round_trip(docs, ranks):
+    path, ranks = tokenizer_file("byte_bpe_50k.json"), ranks and tokenizer_file(ranks)
     tokenizer, pieces = Tokenizer.from_file(path), {}
-    rows = tier_packing.pack_documents(docs, path).collect()
+    rows = tier_packing.pack_documents(docs, path, ranks).collect()
     sequences, groups = {}, {}
     for row in rows:
         pieces.setdefault(row["doc_id"], []).append(row)
