@@ -57,14 +57,14 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Gives each distinct piece a number and, on flush, its token ids."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], at_once: int = 20_000):
+        self._encode, self._at_once = encode, at_once
         self._reset()
 
     def _reset(self) -> None:
         self._known: dict[int, int] = {}
         self._waiting: list[str] = []
-        self.ids: list[list[int]] = []
+        self.ids = np.zeros(0, dtype=np.uint32)
         self.counts = np.zeros(0, dtype=np.int64)
 
     def batch(self, column: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -84,25 +84,30 @@ class ChunkEncoder:
                     number = self._known[key] = len(self._known)
                     self._waiting.append(data[starts[at[k]]:ends[at[k]]].tobytes().decode())
                 numbers[k] = number
-            out.append((row, numbers[place], np.searchsorted(starts, offsets)))
-        if self._waiting:
-            new = self._encode(self._waiting)
-            self.ids.extend(new)
-            self.counts = np.concatenate([self.counts, np.array([len(x) for x in new], dtype=np.int64)])
-            self._waiting = []
+            out.append((row, numbers[place].astype(np.int32), np.searchsorted(starts, offsets)))
+        ids, counts = [self.ids], [self.counts]
+        for k in range(0, len(self._waiting), self._at_once):
+            new = self._encode(self._waiting[k:k + self._at_once])
+            counts.append(np.array([len(x) for x in new], dtype=np.int64))
+            ids.append(np.fromiter((i for x in new for i in x), dtype=np.uint32, count=counts[-1].sum()))
+        self.ids, self.counts, self._waiting = np.concatenate(ids), np.concatenate(counts), []
         return out
 
+    def pieces(self) -> Iterator[list[int]]:
+        """The token ids of every distinct piece, by its number."""
+        ends = np.cumsum(self.counts).tolist()
+        return (self.ids[a:b].tolist() for a, b in zip([0, *ends[:-1]], ends))
+
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of every text of a column."""
         slices = self.batch(column)
-        flat = np.fromiter((i for ids in self.ids for i in ids), dtype=np.uint32)
         first = np.cumsum(self.counts) - self.counts
         for _, numbers, rows in slices:
             counts = self.counts[numbers]
             ends = np.cumsum(counts)
             source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(
                 first[numbers] - ends + counts, counts)
-            ids, ends = flat[source], np.append(0, ends)
+            ids, ends = self.ids[source], np.append(0, ends)
             for start, end in zip(ends[rows[:-1]].tolist(), ends[rows[1:]].tolist()):
                 yield ids[start:end]
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from castellan.llm.chunks import SPLIT_PATTERN, ChunkEncoder, tokenizer_file
+from castellan.llm.chunks import REMEMBERED, SPLIT_PATTERN, ChunkEncoder, tokenizer_file
 from castellan.llm.tables import read_table
 
 SPLIT = regex.compile(SPLIT_PATTERN)
@@ -115,7 +115,7 @@ def replay_encoder(path: str) -> ChunkEncoder:
         tokens = dict(zip(words, merges.encode(words)))
         return [[i for w in some for i in tokens[w]] for some in split]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, at_once=REMEMBERED)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -142,8 +142,8 @@ def digest_encodings(docs: DataFrame, ranks_path: str) -> DataFrame:
         encoder, bytes_of = replay_encoder(ranks_path), load_merges(ranks_path).bytes_of
         for batch in batches:
             slices = encoder.batch(batch.column(1))
-            listed = ["".join(f"{i}," for i in ids).encode() for ids in encoder.ids]
-            decoded = [b"".join(map(bytes_of.__getitem__, ids)) for ids in encoder.ids]
+            listed = ["".join(f"{i}," for i in ids).encode() for ids in encoder.pieces()]
+            decoded = [b"".join(map(bytes_of.__getitem__, ids)) for ids in encoder.pieces()]
             totals, of_ids, of_bytes = [], [], []
             for _, numbers, rows in slices:
                 sums = np.append(0, np.cumsum(encoder.counts[numbers]))
