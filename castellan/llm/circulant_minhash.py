@@ -24,13 +24,14 @@ SIMILARITY_PERCENT = 75
 BANDS = 32
 ROWS_PER_BAND = 4
 DOMAIN = 1 << 22
-# Rounds that compare a few random documents of a bucket with those not yet connected to them.
-ANCHOR_ROUNDS = 4
+# So many random documents of a bucket meet those that nothing connects to them yet.
 ANCHORS = 3
 # Pairs whose signatures agree in fewer coordinates are never compared in full: at a similarity
 # of 0.75 that loses about one pair in 20,000.
 LEAST_AGREEMENT = 0.6
-BLOCK = 2048
+BLOCK = 1024
+# Shingles compared at once.
+STRETCH = 1 << 20
 
 
 def _shifted_ranks() -> np.ndarray:
@@ -112,26 +113,47 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(_overlaps, "a long, b long, shared long, total long"))
 
 
+def _linked(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of the other sets are similar enough to this one; all are sorted and not empty."""
+    sizes = np.array([len(x) for x in others])
+    joined = np.concatenate(others)
+    places = np.minimum(np.searchsorted(one, joined), len(one) - 1)
+    shared = np.add.reduceat((one[places] == joined).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * shared >= SIMILARITY_PERCENT * (sizes + len(one) - shared)
+
+
 def _sweep(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of unconnected documents of a bucket whose signatures agree well enough."""
+    """Links that connect the documents of each bucket as far as their sets allow.
+
+    Pairs are screened by signature and compared in full. Two documents that a link of the
+    bucket already connects aren't compared again, so a bucket of n documents gives fewer than n links.
+    """
     rows = rows.sort_values(["bucket", "pair"], kind="stable")
     bucket, pair, part, ids, sizes, component = (
         rows[c].to_numpy() for c in ("bucket", "pair", "part", "doc_id", "size", "component"))
     signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(len(rows), -1)
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
     cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (pair[1:] != pair[:-1])) + 1
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(rows)]):
         across = part[a:b].min() != part[a:b].max()   # two parts of a large bucket
+        joined = component[a:b].copy()
         for i in range(a, b - 1):
             j = slice(i + 1, b)
-            fits = (component[j] != component[i]) & (
+            fits = (joined[i + 1 - a:] != joined[i - a]) & (
                 100 * np.minimum(sizes[j], sizes[i]) >= SIMILARITY_PERCENT * np.maximum(sizes[j], sizes[i]))
             if across:
                 fits &= part[j] != part[i]
             near = i + 1 + np.flatnonzero(fits)
             near = near[(signatures[near] == signatures[i]).mean(axis=1) >= LEAST_AGREEMENT]
-            left.append(np.full(len(near), ids[i]))
-            right.append(ids[near])
+            for some in np.array_split(near, 1 + int(sizes[near].sum()) // STRETCH) if len(near) else ():
+                if len(some):
+                    some = some[_linked(sets[i], [sets[k] for k in some])]
+                    reached, first = np.unique(joined[some - a], return_index=True)
+                    fresh = some[first[reached != joined[i - a]]]
+                    left.append(np.full(len(fresh), ids[i]))
+                    right.append(ids[fresh])
+                    joined[np.isin(joined, reached)] = joined[i - a]
     left, right = np.concatenate(left), np.concatenate(right)
     return pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right)}).drop_duplicates()
 
@@ -140,35 +162,37 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect what is connected within the buckets, without listing all pairs.
 
     First every bucket compares its smallest document with the others, then a few random ones
-    with those that no link connects to them yet; that joins up large groups. In
-    what is left, all unconnected pairs of a bucket are screened by their signatures.
+    with those that no link connects to them yet; that joins up large groups. In what is
+    left, all unconnected documents of a bucket meet in bounded parts, and only links leave them.
     """
     def confirmed(pairs: DataFrame) -> DataFrame:
         found = _compare(pairs.distinct(), sets)
         return stored(found.where(f"100 * shared >= {SIMILARITY_PERCENT} * total").select("a", "b"),
                       "minhash-links")
 
-    first = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
-    links = confirmed(members.join(first, "bucket").where("doc_id <> a").select("a", F.col("doc_id").alias("b")))
-    for turn in range(ANCHOR_ROUNDS + 1):
+    def unconnected(members: DataFrame, links: DataFrame) -> DataFrame:
+        """Members of the buckets that hold more than one component."""
         parts = broadcast_if_small(stored(connected_components(links), "minhash-parts"))
         members = (members.select("bucket", "doc_id")
                    .join(parts, F.col("doc_id") == F.col("node"), "left")
                    .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
         apart = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                                F.max("component").alias("high"))
-                 .where("n > 2 and low < high").select("bucket", "n"))
-        members = stored(members.join(apart, "bucket"), "minhash-apart")
-        if turn == ANCHOR_ROUNDS:
-            screened = (in_blocks(members.drop("n"), "bucket", "doc_id", BLOCK)
-                        .join(sets.select("doc_id", "size", "signature"), "doc_id")
-                        .groupBy("lot").applyInPandas(_sweep, "a long, b long"))
-            return links.unionByName(confirmed(screened))
-        anchors = (members.where(F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col("n") / ANCHORS)) == 0)
-                   .select("bucket", F.col("doc_id").alias("anchor"), F.col("component").alias("other")))
-        met = members.join(anchors, "bucket").where("component <> other")
-        links = links.unionByName(confirmed(met.select(F.least("doc_id", "anchor").alias("a"),
-                                                       F.greatest("doc_id", "anchor").alias("b"))))
+                 .where("low < high").select("bucket", "n"))
+        return stored(members.join(apart, "bucket"), "minhash-apart")
+
+    first = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
+    links = confirmed(members.join(first, "bucket").where("doc_id <> a").select("a", F.col("doc_id").alias("b")))
+    members = unconnected(members, links).where("n > 2")
+    anchors = (members.where(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / ANCHORS)) == 0)
+               .select("bucket", F.col("doc_id").alias("anchor"), F.col("component").alias("other")))
+    met = members.join(anchors, "bucket").where("component <> other")
+    links = links.unionByName(confirmed(met.select(F.least("doc_id", "anchor").alias("a"),
+                                                   F.greatest("doc_id", "anchor").alias("b"))))
+    members = unconnected(members, links).drop("n").join(sets.select("doc_id", "size"), "doc_id")
+    swept = (in_blocks(members, "bucket", "doc_id", BLOCK, 8 * F.col("size")).drop("size").join(sets, "doc_id")
+             .groupBy("lot").applyInPandas(_sweep, "a long, b long"))
+    return links.unionByName(stored(swept, "minhash-links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.session import scratch_dir
@@ -11,6 +11,7 @@ from castellan.session import scratch_dir
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_LOT = 20_000
+BYTES_PER_LOT = 16 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,13 +73,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct())
 
 
-def in_blocks(members: DataFrame, key: str, unit: str, block: int) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, unit: str, block: int, size: Column | None = None) -> DataFrame:
     """Spread the groups of (key, unit) so that all pairs of a group can meet in bounded parts.
 
     A group of more than ``block`` units is cut into parts by hash; each row is repeated
     for every pair of parts that its own belongs to. Groups of one unit are left out. Adds
     ``part``, ``pair`` and ``lot``: rows of equal key and pair share a lot, and lots
-    hold about ``ROWS_PER_LOT`` rows each.
+    hold about ``ROWS_PER_LOT`` rows each, or fewer when ``size``, the bytes that a row will
+    bring along, adds up to more than ``BYTES_PER_LOT``.
     """
     crowd = (members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
              .select(key, F.ceil(F.col("n") / block).cast("int").alias("parts")))
@@ -89,5 +91,6 @@ def in_blocks(members: DataFrame, key: str, unit: str, block: int) -> DataFrame:
                lambda x: F.least(x, "part") * F.col("parts") + F.greatest(x, "part"))))
            .drop("parts"))
     met = stored(met, "blocks")
-    lots = 1 + met.count() // ROWS_PER_LOT
+    rows, total = met.agg(F.count("*"), F.sum(F.lit(0) if size is None else size)).first()
+    lots = 1 + max(rows // ROWS_PER_LOT, (total or 0) // BYTES_PER_LOT)
     return met.withColumn("lot", F.pmod(F.xxhash64(key, "pair"), F.lit(lots)))
