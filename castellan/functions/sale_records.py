@@ -9,7 +9,7 @@ large for 64 bits as a DECIMAL with scale 0 and 19 or more digits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The Sale record: field names in order, all required.
@@ -27,6 +27,14 @@ SALE_AVRO_SCHEMA = (
 )
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let JSON objects that name a field twice parse in this session; the last value counts.
+
+    Spark refuses them otherwise, and one such record would void its whole page.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed(record: Column) -> Column:
     """VARIANT of a JSON text; NULL when the text is not valid JSON."""
     return F.try_parse_json(record)

@@ -4,9 +4,9 @@
 plans as ``TakeOrderedAndProject``: each partition keeps its own k best rows and
 only those reach the final merge.
 
-``top_k_with_ties`` keeps every row whose rank is at most k. The rank filter lets
-Spark insert ``WindowGroupLimit`` on both sides of the single-partition exchange, so
-at most k rows plus their ties per input partition are moved, whatever the input size.
+``top_k_with_ties`` keeps every row whose rank is at most k. The k best rows give the
+values that still count and their ranks, and the rows with those values are joined back, so
+that rows tied at the cut stay spread over their partitions, however many there are.
 """
 
 from __future__ import annotations
@@ -23,16 +23,16 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def top_k_with_ties(df: DataFrame, k: int, rank_order: Sequence[Column],
-                    rank_col: str | None = None) -> DataFrame:
-    """Rows whose ``RANK() OVER (ORDER BY rank_order)`` is at most k.
+def top_k_with_ties(df: DataFrame, k: int, metric: str, rank_col: str | None = None) -> DataFrame:
+    """Rows whose ``RANK() OVER (ORDER BY metric DESC NULLS FIRST)`` is at most k.
 
     Keeps the rank in ``rank_col`` when a name is given.
     """
     if k < 0:
         raise ValueError("k must not be negative")
     name = rank_col or "_rnk"
-    ranked = df.withColumn(name, F.rank().over(Window.orderBy(*rank_order))).where(F.col(name) <= k)
-    if rank_col:
-        return ranked.withColumn(rank_col, F.col(rank_col).cast("bigint"))
-    return ranked.drop(name)
+    best = df.select(metric).orderBy(F.col(metric).desc_nulls_first()).limit(k)
+    ranks = (best.withColumn(name, F.rank().over(Window.orderBy(F.col(metric).desc_nulls_first())).cast("bigint"))
+             .distinct().withColumnRenamed(metric, "_best"))
+    kept = df.join(ranks, F.col(metric).eqNullSafe(F.col("_best"))).drop("_best")
+    return kept if rank_col else kept.drop(name)

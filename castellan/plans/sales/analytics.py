@@ -47,7 +47,7 @@ def top_clients_by_spend_ties(spark: SparkSession, source, k: int = 10) -> DataF
     """Clients of spend rank k or better, ties included, by spend then client."""
     per_client = staged(spark, source).groupBy("client").agg(
         F.sum(F.col("price").cast("bigint")).alias("spend"), F.count(F.lit(1)).alias("purchases"))
-    kept = top_k_with_ties(per_client, k, [F.col("spend").desc_nulls_first()])
+    kept = top_k_with_ties(per_client, k, "spend")
     return kept.orderBy(F.col("spend").desc_nulls_first(), F.col("client").asc_nulls_last())
 
 

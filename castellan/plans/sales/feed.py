@@ -60,6 +60,7 @@ def select_pages(pages: DataFrame, start_date: str | None = None, end_date: str
 
 def classified_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``_items`` (array<variant> of a JSON-array body), ``_end`` and ``_bad``."""
+    sr.accept_repeated_fields(pages.sparkSession)
     items = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
     out = pages.select("run_id", "shop", "sale_date", "page", "status", "fetched_at", items.alias("_items"), "body")
     ok_array = (F.col("status") == 200) & F.col("_items").isNotNull()
@@ -67,6 +68,19 @@ def classified_pages(pages: DataFrame) -> DataFrame:
     return out.withColumn("_end", end).withColumn("_bad", ~end & ~ok_array)
 
 
+def record_texts(classified: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, ``pos``, ``record`` and ``_v`` of every element of the pages' arrays.
+
+    Objects keep the text they came with (a price of 12.0 stays one); other elements, which
+    that reading would unquote, are written from the VARIANT.
+    """
+    exploded = classified.withColumn("_texts", F.from_json("body", "array<string>")).select(
+        *keep, "_texts", F.posexplode("_items").alias("_p", "_v"))
+    record = F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.get("_texts", F.col("_p")))
+    return exploded.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"),
+                           F.coalesce(record, F.to_json("_v")).alias("record"), "_v")
+
+
 def run_outcomes(pages: DataFrame) -> DataFrame:
     """One row per run: shop, sale_date, run_id, started (first fetch), end_page, succeeded."""
     c = classified_pages(pages)
@@ -95,14 +109,7 @@ def raw_elements(pages: DataFrame, effective: DataFrame | None = None) -> DataFr
         effective = effective_runs(run_outcomes(pages))
     c = classified_pages(pages).drop("shop", "sale_date")
     data = c.join(effective, "run_id").where(F.col("page") < F.col("end_page"))
-    # Objects keep the text they came with (a price of 12.0 stays one); other elements, which
-    # that reading would unquote, are written from the VARIANT.
-    texts = F.from_json("body", "array<string>")
-    exploded = data.withColumn("_texts", texts).select(
-        *KEY, "run_id", "page", "_texts", F.posexplode("_items").alias("_p", "_v"))
-    record = F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.get("_texts", F.col("_p")))
-    return exploded.select(*KEY, "run_id", "page", (F.col("_p") + 1).cast("int").alias("pos"),
-                           F.coalesce(record, F.to_json("_v")).alias("record"), "_v")
+    return record_texts(data, *KEY, "run_id", "page")
 
 
 def raw_records(pages: DataFrame, effective: DataFrame | None = None) -> DataFrame:
@@ -121,6 +128,7 @@ def ingest_pages_to_raw(spark: SparkSession, source, start_date: str | None = No
 def checked_records(raw: DataFrame) -> DataFrame:
     """Raw records with ``reason``: NULL for a valid Sale record, else the first failure,
     and ``_v``, the record as VARIANT (parsed here unless the frame already has it)."""
+    sr.accept_repeated_fields(raw.sparkSession)
     parsed = raw if "_v" in raw.columns else raw.withColumn("_v", sr.parsed(F.col("record")))
     return parsed.withColumn("reason", sr.failure_reason_of(F.col("_v")))
 

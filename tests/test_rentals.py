@@ -4,7 +4,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from castellan.plans.rentals import payments, quality, questions
+from castellan.operators.ranking import top_k, top_k_with_ties
+from castellan.plans.rentals import payments, quality, questions, returns
 from castellan.plans.rentals import sql_statements as sql
 
 from conftest import assert_same_rows, data_dir, duck
@@ -21,6 +22,9 @@ ORACLE_CASES = [
     (payments.exact_percentiles, sql.PAYMENT_AMOUNT_QUARTILES_SQL, False),
     (payments.ntile_payments, sql.PAYMENT_NTILE_SQL, False),
     (payments.dense_rank_amounts, sql.PAYMENT_AMOUNT_CODES_SQL, False),
+    (returns.rental_late_returns, returns.LATE_RETURNS_SQL, False),
+    (returns.lost_copy_cost, returns.LOST_COPY_COST_SQL, False),
+    (returns.rental_fact_table, returns.RENTAL_FACTS_SQL, False),
 ]
 
 
@@ -168,12 +172,11 @@ def test_orders_of_tied_reports(spark):
 
 
 def test_top_k_and_ties_operators(spark):
-    from castellan.operators.ranking import top_k, top_k_with_ties
     frame = spark.createDataFrame([(i, c) for i, c in enumerate([5, 4, 3, 3, 2])], "id long, n long")
     assert top_k(frame, 3, [F.col("n").desc(), F.col("id")]).count() == 3
-    assert top_k_with_ties(frame, 3, [F.col("n").desc()]).count() == 4
+    assert top_k_with_ties(frame, 3, "n").count() == 4
     flat = spark.createDataFrame([(i, c) for i, c in enumerate([5, 5, 5, 4])], "id long, n long")
-    assert top_k_with_ties(flat, 3, [F.col("n").desc()]).count() == 3
+    assert top_k_with_ties(flat, 3, "n").count() == 3
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -203,3 +206,22 @@ def test_sketch_quartiles_and_bins_within_rank_bounds(spark, scale):
         if b != pos * 10 // m + 1:
             nearest = min(abs(pos - j * m / 10) for j in range(1, 10))
             assert nearest <= 0.01 * m + ties[a]
+
+
+def test_many_ties_at_the_cut_stay_spread(spark):
+    frame = spark.range(20_000).selectExpr("id", "if(id < 1500, 100000 - id, 7) AS n")
+    kept = top_k_with_ties(frame, 2_000, "n", rank_col="rnk")
+    assert kept.count() == 20_000
+    assert kept.where("n = 7").agg(F.min("rnk"), F.max("rnk")).first() == (1501, 1501)
+    assert top_k_with_ties(frame, 1_500, "n").count() == 1_500
+    assert top_k_with_ties(frame, 0, "n").count() == 0
+
+
+def test_fact_table_accounts_for_every_payment(spark, scratch):
+    folder = data_dir("odd")
+    facts = returns.rental_fact_table(spark, folder, scratch)
+    apart = spark.read.parquet(f"{scratch}/unmatched_payments").first()
+    total = spark.read.parquet(f"{folder}/payment.parquet").agg(F.sum("amount"), F.count("*")).first()
+    paid = facts.agg(F.sum("paid"), F.sum("payments")).first()
+    assert (paid[0] or 0) + (apart.amount or 0) == total[0]
+    assert paid[1] + apart.payments == total[1]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from castellan.functions import sale_records as sr
-from castellan.plans.sales import analytics, feed, load
+from castellan.plans.sales import analytics, coverage, feed, load
 from castellan.plans.sales import sql_statements as sql
 from castellan.sources import zones
 
@@ -194,3 +194,36 @@ def test_raw_records_keep_the_text_they_came_with(spark):
     records = feed.ingest_pages_to_raw(spark, source).orderBy("sale_date", "pos").collect()
     assert [r.record for r in records] == [good, bad, '"text"', "null", "7", good]
     assert [r.sale_date for r in feed.raw_to_staging(spark, source).collect()] == ["2024-01-02"]
+
+
+def test_repeated_field_name_loses_no_run(spark):
+    # Made up: the first record names its price twice.
+    body = '[{"client":"c","purchase_date":"2024-01-01","product":"p","price":1,"price":2},' + json.dumps(_rec()) + "]"
+    world = _pages(spark, [(1, "s", "2024-01-01", 1, 200, body), (1, "s", "2024-01-01", 2, 404, None)])
+    assert sorted(r.price for r in feed.raw_to_staging(spark, world).collect()) == [1, 2]
+
+
+def test_gaps_are_the_longest_uncovered_stretches(spark):
+    one = json.dumps([_rec()])
+    world = _pages(spark, [
+        (1, "s", "2024-01-03", 1, 200, one), (1, "s", "2024-01-03", 2, 404, None),
+        (2, "s", "2024-01-04", 1, 404, None),                                       # no records, yet covered
+        (3, "s", "2024-01-06", 1, 500, None),
+        (4, "t", "2024-01-01", 1, 401, None),
+        (5, "u", "someday", 1, 404, None)])
+    found = sorted(tuple(r) for r in coverage.feed_gaps(spark, world).collect())
+    assert found == [("s", "2024-01-01", "2024-01-02", 2), ("s", "2024-01-05", "2024-01-06", 2),
+                     ("t", "2024-01-01", "2024-01-06", 6), ("u", "2024-01-01", "2024-01-06", 6)]
+    assert [tuple(r) for r in coverage.feed_gaps(spark, world, "2024-01-03", "2024-01-05").where("shop = 's'").collect()
+            ] == [("s", "2024-01-05", "2024-01-05", 1)]
+
+
+def test_accepted_loads_of_a_key_are_numbered(spark):
+    end = [2, 404, None]
+    world = _pages(spark, [
+        (3, "s", "2024-01-01", 1, 200, json.dumps([_rec(), _rec()])), (3, "s", "2024-01-01", *end),
+        (5, "s", "2024-01-01", 1, 200, json.dumps([_rec(price="2")])), (5, "s", "2024-01-01", *end),  # rejected
+        (6, "s", "2024-01-01", 1, 500, None),
+        (7, "s", "2024-01-01", 1, 404, None)])
+    found = sorted(tuple(r) for r in coverage.staging_key_history(spark, world).collect())
+    assert found == [("s", "2024-01-01", 1, 3, 2), ("s", "2024-01-01", 2, 7, 0)]
