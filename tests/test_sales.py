@@ -227,3 +227,12 @@ def test_accepted_loads_of_a_key_are_numbered(spark):
         (7, "s", "2024-01-01", 1, 404, None)])
     found = sorted(tuple(r) for r in coverage.staging_key_history(spark, world).collect())
     assert found == [("s", "2024-01-01", 1, 3, 2), ("s", "2024-01-01", 2, 7, 0)]
+
+
+def test_load_without_a_successful_run_is_empty(spark, scratch):
+    world = _pages(spark, [(1, "s", "2024-01-01", 1, 500, None)])
+    assert load.sales_range_load(spark, world, root=scratch).collect() == []
+    with pytest.raises(FileNotFoundError):
+        load.raw_zone_scan(spark, f"{scratch}/raw")
+    with pytest.raises(ValueError):
+        load.load_range(spark, world, f"{scratch}/zone", f"{scratch}/zone/stg")
