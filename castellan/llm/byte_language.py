@@ -206,7 +206,7 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     languages, network = train_on(docs.where(~held_out()))
     return identify_languages(docs, languages, network).select(
-        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:

@@ -201,17 +201,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents are linked when their sets of five-word shingles overlap by at least three
     quarters of their union; component_id is the smallest doc_id reachable by links and kept
     marks it. A text of fewer than five words is one shingle; a null, empty or blank text
-    has none and is linked with nothing. Only doc_id (unique, not null) and text are read,
-    other columns never matter. An empty table gives an empty result.
+    has none and is linked with nothing, and so is a row without a doc_id. Rows that repeat a
+    doc_id are one document. Only doc_id and text are read, other columns never matter. An
+    empty table gives an empty result.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(
         _sign, "doc_id long, n_shingles long, digest binary, bands array<long>"), "minhash-signed")
     # Equal sets meet once: the smallest document stands for all of them.
-    classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("head"))
-    heads = stored(signed.select("doc_id", "digest").join(classes, "digest")
-                   .select("doc_id", "head").where("doc_id <> head"), "minhash-heads")
+    known = signed.where("digest is not null and doc_id is not null")
+    classes = known.groupBy("digest").agg(F.min("doc_id").alias("head"))
+    heads = stored(known.select("doc_id", "digest").join(classes, "digest").where("doc_id <> head")
+                   .groupBy("doc_id").agg(F.min("head").alias("head")), "minhash-heads")
     copies = broadcast_if_small(heads)
-    members = (signed.join(copies, "doc_id", "left_anti")
+    members = (known.join(copies, "doc_id", "left_anti")
                .select("doc_id", F.explode("bands").alias("bucket")))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(crowded, "bucket"), "minhash-members")
@@ -224,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("node", head).join(broadcast_if_small(parts), "node", "left")
             .withColumn("component_id", F.coalesce("component", "node"))
             .select("doc_id", "n_shingles", "component_id",
-                    (F.col("doc_id") == F.col("component_id")).alias("kept")))
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

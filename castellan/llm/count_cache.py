@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
     """(doc_id, n_bytes, n_tokens, over_limit) for every document.
 
     The tokenizer is a ``tokenizers`` .json file, used without added special tokens. A null
-    text counts as empty. Only doc_id (unique, not null) and text are read. ``cache_path`` is a
+    text counts as empty; rows may lack a doc_id or repeat one. Only doc_id and text are read. ``cache_path`` is a
     table in a folder that all executors share; it is made on first use and only ever grows.
     """
     spark = docs.sparkSession
@@ -62,11 +62,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
              .agg(F.min("doc_id").alias("doc_id")))
     heads = stored(heads, "count-misses")
     others = stored(digests.select("doc_id").join(heads, "doc_id", "left_anti"), "count-known")
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", content.alias("content"))
     if others.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         texts = texts.join(F.broadcast(others), "doc_id", "left_anti")
     else:
-        texts = texts.join(broadcast_if_small(heads.select("doc_id")), "doc_id", "left_semi")
+        texts = (texts.join(broadcast_if_small(heads.select("doc_id")), "doc_id", "left_semi")
+                 .unionByName(texts.where("doc_id is null")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer_encoder(tokenizer_path)
@@ -76,10 +77,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
                 sums = np.append(0, np.cumsum(encoder.counts[numbers]))
                 counts.append(sums[rows[1:]] - sums[rows[:-1]])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(counts))],
-                                             ["doc_id", "n_tokens"])
+                                             ["content", "n_tokens"])
 
-    counted = texts.mapInArrow(count, "doc_id long, n_tokens long")
-    (heads.join(counted, "doc_id").select("content", F.lit(version).alias("version"), "n_tokens")
+    (texts.select(F.unhex(F.sha2("content", 256)).alias("content"), "text")
+     .mapInArrow(count, "content binary, n_tokens long")
+     .select("content", F.lit(version).alias("version"), "n_tokens")
      .write.mode("append").parquet(cache_path))
     return (digests.join(_read_cache(spark, cache_path, version), "content")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

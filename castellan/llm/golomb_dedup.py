@@ -114,23 +114,26 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every document.
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty. Of equal
-    texts the largest doc_id stays. Only doc_id (unique, not null) and text are read; an
+    texts the largest doc_id stays. A row without a doc_id is a copy of nothing and stays; rows
+    that repeat a doc_id and its text stay or go together. Only doc_id and text are read; an
     empty table gives an empty result.
     """
     prints = stored(docs.select("doc_id", normalised().alias("t"))
                     .select("doc_id", F.xxhash64("t").alias("print"),
                             F.unhex(F.sha2("t", 256)).alias("digest")), "golomb-prints")
-    suspects = stored(suspected_copies(prints), "golomb-suspects")
+    suspects = stored(suspected_copies(prints.where("doc_id is not null")), "golomb-suspects")
     # Grouping by the text itself compares all bytes; copies collapse before the shuffle.
     groups = stored(docs.select("doc_id", "text").join(broadcast_if_small(suspects), "doc_id", "left_semi")
                     .groupBy(normalised().alias("t"))
                     .agg(F.max("doc_id").alias("keep"), F.count("*").alias("size")).where("size > 1")
                     .select(F.unhex(F.sha2("t", 256)).alias("digest"), "keep", "size"), "golomb-groups")
     keep = F.coalesce("keep", "doc_id")
-    return (prints.select("doc_id", "digest").join(broadcast_if_small(groups), "digest", "left")
+    groups = groups.withColumnRenamed("digest", "of")
+    return (prints.select("doc_id", "digest")
+            .join(broadcast_if_small(groups), (F.col("digest") == F.col("of")) & F.col("doc_id").isNotNull(), "left")
             .select("doc_id", keep.alias("keep_id"),
                     F.coalesce("size", F.lit(1).cast("long")).alias("group_size"),
-                    (keep == F.col("doc_id")).alias("kept"),
+                    keep.eqNullSafe(F.col("doc_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 

@@ -28,6 +28,8 @@ BLOCK_WORDS = 1_000_000
 # The end of a text is a word of its own and the context of the next text's first word.
 END = np.uint64(0x2545F4914F6CDD1D)
 PAIR = np.uint64(1 << 63)
+# Stands for a missing doc_id inside the blocks.
+NO_ID = -(1 << 63)
 STEPS = 2          # cells of the weights' histogram per factor of two
 ROUNDS = 60
 
@@ -46,7 +48,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["block", "ids", "held_out", "lengths", "words", "codes"])
 
     for batch in batches:
-        ids, out = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+        ids, out = batch.column(0).fill_null(NO_ID).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
         for first, data, offsets in text_slices(batch.column(1)):
             words, rows = word_hashes(data, offsets)
             some = slice(first, first + len(offsets) - 1)
@@ -181,11 +183,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     Words are runs without ASCII white space, A-Z lower-cased; each text has one end more.
     ``held_out`` documents are scored but not learned from. ``score`` is the model's log10
     probability of the text, ``base_score`` that of smoothed word frequencies, n_known
-    counts words seen in training. A null text counts as empty. Only doc_id and text are
-    read; an empty table gives an empty result.
+    counts words seen in training. A null text counts as empty; rows without a doc_id or with
+    a repeated one are scored like all others. Only doc_id and text are read; an empty table
+    gives an empty result.
     """
     owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(docs.select("doc_id", "text", held_out.alias("held_out")).mapInArrow(
+    blocks = stored(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
         _blocks, "block string, ids binary, held_out binary, lengths binary, words binary, codes binary"), "lm-blocks")
     answers = stored(blocks.select("block", "held_out", "lengths", "words", "codes").mapInArrow(
         _send(owners), "block string, owner long, n long, shift long, unary binary, rest binary, counts binary")
@@ -215,7 +218,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return counted.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                     "train_tokens long, base_score double, score double")
+                                     "train_tokens long, base_score double, score double"
+                              ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def text_score_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,8 +142,8 @@ def linked_embeddings(vectors: DataFrame) -> DataFrame:
     Vectors with equal labels are linked at a cosine of 0.93 or more. Vectors that are null,
     empty or zero, hold null or non-finite components, or have no label are linked with
     nothing, and vectors of different lengths never are. component_id is the smallest vec_id
-    reachable by links; kept marks it. vec_id is unique and not null; other columns never
-    matter; an empty table gives an empty result. A cell of more than 2048 vectors is compared
+    reachable by links; kept marks it. A row without a vec_id is linked with nothing; rows that
+    repeat a vec_id share one result. Other columns never matter; an empty table gives an empty result. A cell of more than 2048 vectors is compared
     in pairs of parts, so no task holds a whole large cell.
     """
     placed = stored(vectors.select("vec_id", "embedding", F.col("label").cast("long").alias("label"))
@@ -158,7 +158,7 @@ def linked_embeddings(vectors: DataFrame) -> DataFrame:
     component = F.coalesce("component", "vec_id")
     return (vectors.select("vec_id").join(broadcast_if_small(linked), "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-                    component.alias("component_id"), (component == F.col("vec_id")).alias("kept")))
+                    component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")))
 
 
 def embedding_link_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,8 +90,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n = int(rows[k + 1] - rows[k])
                 steps = np.zeros(n + 1, dtype=np.int64)
                 for mark in marks[row + k] or ():
-                    steps[mark >> 16] += 1
-                    steps[(mark >> 16) + (mark & 0xFFFF)] -= 1
+                    # Only another text under the same doc_id can have places beyond the end.
+                    steps[min(mark >> 16, n)] += 1
+                    steps[min((mark >> 16) + (mark & 0xFFFF), n)] -= 1
                 removed = np.cumsum(steps[:-1]) > 0
                 totals.append(n)
                 gone.append(int(removed.sum()))
@@ -110,10 +111,11 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, n_sentences, n_removed, text) with repeated passages cut out of the text.
 
     The first occurrence of a passage stays whole. Words are compared with A-Z lower-cased
-    and white space ignored. A null text counts as empty and has no sentences. Only doc_id
-    (unique, not null) and text are read; an empty table gives an empty result.
+    and white space ignored. A null text counts as empty and has no sentences. A row without a
+    doc_id is compared with nothing and stays whole; rows that repeat a doc_id are one document.
+    Only doc_id and text are read; an empty table gives an empty result.
     """
-    spans = stored(docs.select("doc_id", "text").mapInArrow(
+    spans = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         _spans, "span long, doc_id long, first int, n int"), "sentence-spans")
     repeated = (spans.groupBy("span")
                 .agg(F.min(F.struct("doc_id", "first")).alias("original"), F.count("*").alias("times"))

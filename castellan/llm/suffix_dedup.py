@@ -98,13 +98,17 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             order = np.lexsort((begin, owner))
             row, begin, stop, at, key, owner = (x[order] for x in (row, begin, stop, at, key, owner))
             whole = mix64(range_hashes(sums, begin, stop + LENGTH - 1) + key) + (stop - begin).astype(np.uint64)
-            _, earliest = np.unique(whole, return_index=True)
+            _, earliest, place = np.unique(whole, return_index=True, return_inverse=True)
+            begin_in_row, first_of = begin - offsets[row], earliest[place]
             texts = np.full(len(key), None, dtype=object)
             for i in earliest.tolist():
                 texts[i] = data[begin[i]:stop[i] + LENGTH - 1].tobytes()
+            # The same place of a repeated row is no repeat.
+            own = ((owner != owner[first_of]) | (begin_in_row != begin_in_row[first_of])
+                   | (first_of == np.arange(len(key))))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(owner), pa.array(begin - offsets[row]),
-                 pa.array(stop - begin), pa.array(at - begin), pa.array(texts, pa.binary())],
+                [pa.array(key.view(np.int64)[own]), pa.array(owner[own]), pa.array(begin_in_row[own]),
+                 pa.array((stop - begin)[own]), pa.array((at - begin)[own]), pa.array(texts[own], pa.binary())],
                 ["anchor", "doc_id", "start", "n", "inset", "around"])
 
 
@@ -193,9 +197,9 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
         right_class[order] = np.cumsum(shared < LENGTH - left)
         left_class[back] = np.cumsum(behind < left)
         both = right_class[some] * (len(rows) + 1) + left_class[some]
-        later = np.ones(len(some), dtype=bool)
-        later[np.unique(both, return_index=True)[1]] = False
-        some = some[later]
+        _, first, place = np.unique(both, return_index=True, return_inverse=True)
+        first = some[first[place]]
+        some = some[(doc_id[some] != doc_id[first]) | (start[some] + inset[some] != start[first] + inset[first])]
         repeated.append(np.stack([doc_id[some], start[some] + inset[some] - left]))
     doc, at = np.concatenate(repeated, axis=1)
     order = np.lexsort((at, doc))
@@ -238,10 +242,18 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
 
     A byte goes when a 100-byte string over it also starts earlier: in a smaller doc_id, or
     earlier in the same text. Strings never cross documents and are judged on the input. A null
-    text counts as empty; shorter texts stay whole. Only doc_id (unique, not null) and text
-    are read; an empty table gives an empty result.
+    text counts as empty; shorter texts stay whole, and so does a row without a doc_id. Rows that
+    repeat a doc_id are one document. Only doc_id and text are read; an empty table gives an
+    empty result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return (docs.select("doc_id", "text").join(broadcast_if_small(repeated_spans(docs)), "doc_id", "left")
+            .select("doc_id", "text", "spans")
+            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, spans): start and end of the bytes to remove, for documents that have any."""
+    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stored(texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, number long"), "suffix-anchors")
     twice = (found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
              .select("anchor", (F.col("times") > COMMON_ANCHOR).cast("long").alias("common")))
@@ -255,10 +267,8 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     runs = (compared.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(lots)).alias("lot"))
             .applyInPandas(_repeats, "doc_id long, start long, n long")
             .unionByName(around.where("around is null").select("doc_id", "start", "n")))
-    spans = stored(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-                   .mapInArrow(_pack_spans, "doc_id long, spans binary"), "suffix-spans")
-    return (texts.join(broadcast_if_small(spans), "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return stored(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+                  .mapInArrow(_pack_spans, "doc_id long, spans binary"), "suffix-spans")
 
 
 def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,15 +282,20 @@ def cut_repeated_substrings(docs: DataFrame) -> DataFrame:
 
     A character that a cut splits goes as a whole; a document left without text goes too.
     """
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, place = docs.columns, docs.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [x.decode(errors="ignore") for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["_cut", "_text"])
-
-    cut = remove_repeated_substrings(docs).where("n_removed > 0").select("doc_id", "kept")
-    cut = stored(cut.mapInArrow(decode, "_cut long, _text string"), "suffix-texts")
-    text = F.coalesce("_text", docs["text"])
-    return (docs.join(cut, docs["doc_id"] == F.col("_cut"), "left").where(F.col("_text").isNull() | (F.trim("_text") != ""))
-            .select(*(text.alias(c) if c == "text"
-                      else F.length(text).cast("long").alias(c) if c == "n_chars"
-                      else docs[c] for c in docs.columns)))
+            columns = batch.columns
+            texts, left = columns[place].to_pylist(), np.ones(len(batch), dtype=bool)
+            done, = _cut([pa.RecordBatch.from_arrays([columns[0], columns[place], columns[-1]], ["id", "text", "spans"])])
+            for i in np.flatnonzero(done.column(2).to_numpy()).tolist():
+                texts[i] = done.column(4)[i].as_py().decode(errors="ignore")
+                left[i] = bool(texts[i].strip())
+            columns[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns[:-1], names).filter(pa.array(left))
+
+    spans = broadcast_if_small(repeated_spans(docs).toDF("_cut", "_spans"))
+    done = (docs.join(spans, docs["doc_id"] == F.col("_cut"), "left")
+            .select(*(docs[c] for c in names), "_spans").mapInArrow(cut, docs.schema))
+    return done.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in names))

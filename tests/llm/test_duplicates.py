@@ -1,10 +1,11 @@
 import hashlib
+import random
 import re
 
 import numpy as np
 import pytest
 
-from castellan.llm import circulant_minhash, golomb_dedup, sentence_spans
+from castellan.llm import circulant_minhash, golomb_dedup, sentence_spans, suffix_dedup
 from castellan.llm.tables import connected_components
 from corpus_rows import by_id, documents, odd_texts, sentence, text
 
@@ -85,7 +86,6 @@ def test_near_duplicates_against_brute_force(spark):
 
 def test_near_duplicates_with_many_half_similar_texts(spark):
     """A shared half puts texts into common buckets where most pairs are no links."""
-    import random
     rng = random.Random(8)
     half, texts = text(rng, 20), []
     for _ in range(25):
@@ -128,3 +128,24 @@ def test_repeated_spans(spark):
     plain = range(len(texts) - 30, len(texts))
     assert all(got[7 * i + 3]["n_removed"] == 0 for i in plain)
     assert sentence_spans.drop_repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    """Rows without a doc_id stay and match nothing; a repeated row is no copy of itself."""
+    rng = random.Random(4)
+    base, other = text(rng, 30), text(rng, 25)
+    rows = [(1, base), (1, base), (2, base), (3, other), (None, base), (None, other), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = golomb_dedup.exact_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["kept"]) for r in exact) == [
+        (0, 0, True), (0, 0, True), (0, 0, True), (1, 2, False), (1, 2, False), (2, 2, True), (3, 3, True)]
+    near = circulant_minhash.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in near) == [
+        (0, 0, True), (0, 0, True), (0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
+    spans = sentence_spans.drop_repeated_spans(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"] > 0) for r in spans) == [
+        (0, False), (0, False), (0, False), (1, False), (1, False), (2, True), (3, False)]
+    cut = suffix_dedup.remove_repeated_substrings(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in cut) == [
+        (0, 0), (0, 0), (0, 0), (1, 0), (1, 0), (2, len(base)), (3, 0)]
+    assert suffix_dedup.cut_repeated_substrings(docs).count() == 6

@@ -92,3 +92,11 @@ def test_packing_round_trip(docs, ranks):
         groups[own[0]["step_group"]] = groups.get(own[0]["step_group"], 0) + ends[-1]
     assert max(groups.values()) <= tier_packing.STEP_TOKENS + 1024
     assert tier_packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_token_counts_with_missing_and_repeated_ids(spark, scratch):
+    rows = [(1, "one two three"), (1, "one"), (2, "one two three"), (None, "four five"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = count_cache.count_tokens(docs, tokenizer_file("word_bpe_49k.json"), scratch + "/cache").collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_tokens"]) for r in got) == [
+        (0, 0, 0), (0, 9, 2), (1, 3, 1), (1, 13, 3), (2, 13, 3)]
