@@ -130,6 +130,35 @@ def test_repeated_spans(spark):
     assert sentence_spans.drop_repeated_spans(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sentence_words", [20, 24, 45, 1000])
+def test_repeated_passages_inside_sentences(spark, sentence_words):
+    """Fifty-one shared words are found wherever they start, with few sentence ends or none."""
+    rng = random.Random(sentence_words)
+
+    def run(n):
+        words = " ".join(sentence(rng, sentence_words) for _ in range(2 + n // sentence_words)).split()
+        start = rng.randrange(sentence_words)
+        return words[start:start + n]
+
+    passages = [run(51) for _ in range(150)]
+    around = [(run(30), run(30)) for _ in range(300)]
+    texts = [" ".join(before + passages[i % 150] + after) for i, (before, after) in enumerate(around)]
+    got = by_id(sentence_spans.drop_repeated_spans(documents(spark, texts)))
+    for i, (before, after) in enumerate(around):
+        left = got[7 * i + 3]["text"]
+        if i < 150:
+            assert left == texts[i] and got[7 * i + 3]["n_removed"] == 0
+        else:
+            assert left.startswith(" ".join(before)) and left.endswith(" ".join(after))
+            assert len(left.split()) <= 60 + 51 - 35 and got[7 * i + 3]["n_removed"] > 0
+
+
+def test_first_of_overlapping_spans_stays(spark):
+    texts = ["same " * 400, "so it goes on and on. " * 40]
+    got = by_id(sentence_spans.drop_repeated_spans(documents(spark, texts)))
+    assert all(12 <= len(got[7 * i + 3]["text"].split()) < len(t.split()) for i, t in enumerate(texts))
+
+
 def test_missing_and_repeated_ids(spark):
     """Rows without a doc_id stay and match nothing; a repeated row is no copy of itself."""
     rng = random.Random(4)
