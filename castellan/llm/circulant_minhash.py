@@ -26,9 +26,6 @@ ROWS_PER_BAND = 4
 DOMAIN = 1 << 22
 # So many random documents of a bucket meet those that nothing connects to them yet.
 ANCHORS = 3
-# Pairs whose signatures agree in fewer coordinates are never compared in full: at a similarity
-# of 0.75 that loses about one pair in 20,000.
-LEAST_AGREEMENT = 0.6
 BLOCK = 1024
 # Shingles compared at once.
 STRETCH = 1 << 20
@@ -79,15 +76,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = _shifted_ranks()
     for batch in batches:
         sets = [s for _, data, offsets in text_slices(batch.column(1))
                 for s in shingle_sets(data, offsets, WORDS_PER_SHINGLE)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
-             pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([_signature(s, windows).astype(np.uint16).tobytes() for s in sets], pa.binary())],
-            ["doc_id", "shingles", "size", "signature"])
+             pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "shingles", "size"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +119,12 @@ def _linked(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 def _sweep(rows: pd.DataFrame) -> pd.DataFrame:
     """Links that connect the documents of each bucket as far as their sets allow.
 
-    Pairs are screened by signature and compared in full. Two documents that a link of the
+    Pairs whose sizes allow a link are compared in full. Two documents that a link of the
     bucket already connects aren't compared again, so a bucket of n documents gives fewer than n links.
     """
     rows = rows.sort_values(["bucket", "pair"], kind="stable")
     bucket, pair, part, ids, sizes, component = (
         rows[c].to_numpy() for c in ("bucket", "pair", "part", "doc_id", "size", "component"))
-    signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(len(rows), -1)
     sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
     cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (pair[1:] != pair[:-1])) + 1
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -145,7 +138,6 @@ def _sweep(rows: pd.DataFrame) -> pd.DataFrame:
             if across:
                 fits &= part[j] != part[i]
             near = i + 1 + np.flatnonzero(fits)
-            near = near[(signatures[near] == signatures[i]).mean(axis=1) >= LEAST_AGREEMENT]
             for some in np.array_split(near, 1 + int(sizes[near].sum()) // STRETCH) if len(near) else ():
                 if len(some):
                     some = some[_linked(sets[i], [sets[k] for k in some])]
@@ -219,7 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(members.join(crowded, "bucket"), "minhash-members")
     wanted = broadcast_if_small(stored(members.select("doc_id").distinct(), "minhash-wanted"))
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(_sets, "doc_id long, shingles binary, size long, signature binary"), "minhash-sets")
+                  .mapInArrow(_sets, "doc_id long, shingles binary, size long"), "minhash-sets")
     parts = connected_components(_links(members, sets))
     head = F.coalesce("head", "doc_id")
     return (signed.select("doc_id", "n_shingles").join(copies, "doc_id", "left")

@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from castellan.llm import circulant_minhash, golomb_dedup, sentence_spans, suffix_dedup
@@ -97,6 +98,15 @@ def test_near_duplicates_with_many_half_similar_texts(spark):
     assert {i: r["component_id"] for i, r in got.items()} == groups
 
 
+def test_similar_sets_with_unlike_signatures_are_linked():
+    """These two texts share six of eight shingles, but only 59 % of their smallest ranks."""
+    texts = [" ".join(f"w{k}" for k in range(start, start + 11)) for start in (25525, 25526)]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(texts)], ["doc_id", "text"])
+    rows = next(circulant_minhash._sets(iter([batch]))).to_pandas()
+    links = circulant_minhash._sweep(rows.assign(bucket=0, pair=0, part=0, component=rows["doc_id"]))
+    assert links.to_numpy().tolist() == [[1, 2]]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = documents(spark).limit(0)
     assert circulant_minhash.near_duplicates(docs).count() == 0
