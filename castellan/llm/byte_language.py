@@ -210,8 +210,15 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """Drop documents without letters and those whose language stays below a score of 0.5."""
-    found = identify_languages(docs, *train_on(docs))
-    dropped = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
+    """Drop documents without letters and those whose language stays below a score of 0.5.
+
+    When no document has a language to learn from, only those without letters go.
+    """
+    languages, network = train_on(docs)
+    if network is None:
+        dropped = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    else:
+        found = identify_languages(docs, languages, network)
+        dropped = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
     dropped = stored(dropped.select(F.col("doc_id").alias("_dropped")), "language-dropped")
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == F.col("_dropped"), "left_anti")

@@ -50,6 +50,12 @@ def test_odd_texts_and_tables_without_labels(spark):
     assert byte_language.keep_identified(docs.limit(0)).count() == 0
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "语言", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in byte_language.keep_identified(docs).collect()) == [1, 4]
+
+
 def test_links_against_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     heads = rng.normal(size=(30, 32))
