@@ -9,7 +9,7 @@ large for 64 bits as a DECIMAL with scale 0 and 19 or more digits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The Sale record: field names in order, all required.
@@ -89,3 +89,18 @@ def typed_sale_columns_of(v: Column) -> list[Column]:
     cols = [F.try_variant_get(v, f"$.{name}", "string").alias(name) for name in STRING_FIELDS]
     cols.append(F.try_variant_get(v, f"$.{PRICE_FIELD}", "int").alias(PRICE_FIELD))
     return cols
+
+
+def record_texts(pages: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, ``pos``, ``record`` and ``_v`` of every element of JSON arrays.
+
+    ``pages`` has the arrays' text in ``body`` and the same as ``_items`` (array<variant>).
+
+    Objects keep the text they came with (a price of 12.0 stays one); other elements, which
+    that reading would unquote, are written from the VARIANT.
+    """
+    exploded = pages.withColumn("_texts", F.from_json("body", "array<string>")).select(
+        *keep, "_texts", F.posexplode("_items").alias("_p", "_v"))
+    record = F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.get("_texts", F.col("_p")))
+    return exploded.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"),
+                           F.coalesce(record, F.to_json("_v")).alias("record"), "_v")

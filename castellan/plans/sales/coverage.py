@@ -44,8 +44,8 @@ def staging_key_history(spark: SparkSession, source) -> DataFrame:
     pages = tables(spark, source).api_pages
     loads = feed.run_outcomes(pages).where("succeeded")
     checked = feed.checked_records(feed.raw_elements(pages, loads.select(*feed.KEY, "run_id", "end_page")))
-    counted = checked.groupBy("run_id").agg(F.count("*").alias("records"), F.count("reason").alias("bad"))
+    counted = checked.groupBy("run_id").agg(F.count("reason").alias("bad"))
     order = Window.partitionBy(*feed.KEY).orderBy("started", "run_id")
     return (loads.join(counted, "run_id", "left").where("coalesce(bad, 0) = 0")
             .select(*feed.KEY, F.row_number().over(order).alias("version"), "run_id",
-                    F.coalesce("records", F.lit(0)).cast("bigint").alias("record_count")))
+                    F.col("records").alias("record_count")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castellan.functions import sale_records as sr
@@ -68,30 +68,26 @@ def classified_pages(pages: DataFrame) -> DataFrame:
     return out.withColumn("_end", end).withColumn("_bad", ~end & ~ok_array)
 
 
-def record_texts(classified: DataFrame, *keep: str) -> DataFrame:
-    """``keep``, ``pos``, ``record`` and ``_v`` of every element of the pages' arrays.
+def run_outcomes(pages: DataFrame) -> DataFrame:
+    """One row per run: shop, sale_date, run_id, started (first fetch), end_page, succeeded, and the
+    pages and records before its end page.
 
-    Objects keep the text they came with (a price of 12.0 stays one); other elements, which
-    that reading would unquote, are written from the VARIANT.
+    Every body is parsed once, for its number of records; only that goes on.
     """
-    exploded = classified.withColumn("_texts", F.from_json("body", "array<string>")).select(
-        *keep, "_texts", F.posexplode("_items").alias("_p", "_v"))
-    record = F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.get("_texts", F.col("_p")))
-    return exploded.select(*keep, (F.col("_p") + 1).cast("int").alias("pos"),
-                           F.coalesce(record, F.to_json("_v")).alias("record"), "_v")
-
-
-def run_outcomes(pages: DataFrame) -> DataFrame:
-    """One row per run: shop, sale_date, run_id, started (first fetch), end_page, succeeded."""
-    c = classified_pages(pages)
+    c = classified_pages(pages).select("run_id", "shop", "sale_date", "page", "fetched_at", "_end", "_bad",
+                                       F.size("_items").alias("_n"))
+    run = Window.partitionBy("run_id")
+    c = c.withColumn("_last", F.min(F.when(F.col("_end"), F.col("page"))).over(run))
+    data = F.col("page") < F.col("_last")
     runs = c.groupBy("run_id").agg(
         F.first("shop").alias("shop"), F.first("sale_date").alias("sale_date"),
-        F.min("fetched_at").alias("started"),
-        F.min(F.when(F.col("_end"), F.col("page"))).alias("end_page"),
-        F.min(F.when(F.col("_bad"), F.col("page"))).alias("first_bad"))
+        F.min("fetched_at").alias("started"), F.first("_last").alias("end_page"),
+        F.min(F.when(F.col("_bad"), F.col("page"))).alias("first_bad"),
+        F.count(F.when(data, 1)).alias("pages"), F.sum(F.when(data, F.col("_n"))).alias("records"))
     succeeded = F.col("end_page").isNotNull() & (
         F.col("first_bad").isNull() | (F.col("first_bad") > F.col("end_page")))
-    return runs.select("shop", "sale_date", "run_id", "started", "end_page", succeeded.alias("succeeded"))
+    return runs.select("shop", "sale_date", "run_id", "started", "end_page", succeeded.alias("succeeded"),
+                       "pages", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
 
 
 def effective_runs(outcomes: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def raw_elements(pages: DataFrame, effective: DataFrame | None = None) -> DataFr
         effective = effective_runs(run_outcomes(pages))
     c = classified_pages(pages).drop("shop", "sale_date")
     data = c.join(effective, "run_id").where(F.col("page") < F.col("end_page"))
-    return record_texts(data, *KEY, "run_id", "page")
+    return sr.record_texts(data, *KEY, "run_id", "page")
 
 
 def raw_records(pages: DataFrame, effective: DataFrame | None = None) -> DataFrame:
@@ -175,19 +171,9 @@ def record_quarantine(spark: SparkSession, source) -> DataFrame:
 def load_audit(spark: SparkSession, source) -> DataFrame:
     """Per key present in the feed: effective run, its data pages and records, and the
     numbers of runs and failed runs."""
-    pages = tables(spark, source).api_pages
-    outcomes = run_outcomes(pages)
-    effective = effective_runs(outcomes)
-    runs = outcomes.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.sum(F.when(F.col("succeeded"), 0).otherwise(1)).cast("bigint").alias("failed_runs"))
-    c = classified_pages(pages).drop("shop", "sale_date")
-    counted = (c.join(effective, "run_id").where(F.col("page") < F.col("end_page"))
-               .groupBy("run_id").agg(F.count(F.lit(1)).alias("pages"),
-                                      F.sum(F.size("_items")).cast("bigint").alias("records")))
-    eff = effective.join(counted, "run_id", "left").select(*KEY, "run_id", "pages", "records")
-    return (runs.join(eff, KEY, "left")
-            .select(*KEY, "run_id",
-                    F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-                    F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                    "runs", "failed_runs"))
+    done = F.col("succeeded")
+    best = F.max_by(F.struct("run_id", "pages", "records"), F.when(done, F.struct("started", "run_id")))
+    runs = run_outcomes(tables(spark, source).api_pages).groupBy(*KEY).agg(
+        best.alias("_b"), F.count(F.lit(1)).alias("runs"), F.count(F.when(~done, 1)).alias("failed_runs"))
+    return runs.select(*KEY, "_b.run_id", F.coalesce("_b.pages", F.lit(0)).cast("bigint").alias("pages"),
+                       F.coalesce("_b.records", F.lit(0)).cast("bigint").alias("records"), "runs", "failed_runs")

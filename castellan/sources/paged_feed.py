@@ -7,15 +7,15 @@ non-200 status fails the read, so a partial key never reaches a table. Rows are
 ``shop, sale_date, page, pos, record`` with each element's JSON text (non-ASCII kept).
 
 Options:
-  shops           comma-separated shop names
+  shops           JSON array of shop names, such as ``["a", "b"]``
   start_date      first sale date, YYYY-MM-DD
   end_date        last sale date, inclusive (default: start_date)
-  keys            instead of shops and dates: comma-separated ``shop|YYYY-MM-DD`` keys
+  keys            instead of shops and dates: JSON array of ``[shop, "YYYY-MM-DD"]`` pairs
   url_template    e.g. ``https://host/sales?shop={shop}&date={date}&page={page}``
   token_env       name of the executor environment variable holding the token; the
                   token itself never enters the plan (default SALES_API_TOKEN)
   timeout         seconds per request (default 30)
-  max_pages       a key with more pages fails the read (default 10000)
+  max_pages       a key with more pages fails the read (default: no limit)
   fetcher         ``module:function`` returning ``fetch(shop, date, page) -> (status,
                   body)`` for the given options, to replace HTTP (replays, tests)
 

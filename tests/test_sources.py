@@ -67,19 +67,30 @@ def test_json_array_files(spark, scratch):
     folder = os.path.join(scratch, "raw", "2024-01-01")
     os.makedirs(folder)
     with open(os.path.join(folder, "sales_2024-01-01.json"), "w", encoding="utf-8") as f:
-        json.dump([{"client": "Zoë", "price": 1}, {"client": "b", "price": 2}], f, ensure_ascii=False, indent=4)
+        json.dump([{"client": "Zoë", "price": 1}, {"client": "b", "price": 2.0}], f, ensure_ascii=False, indent=4)
     with open(os.path.join(folder, "sales_2024-01-02.json"), "w") as f:
         f.write("[]")
     with open(os.path.join(folder, "other.json"), "w") as f:
         f.write("not read")
-    rows = zones.read_json_array_files(spark, os.path.join(folder, "sales_*.json")).collect()
+    rows = zones.read_json_array_files(spark, folder, "sales_*.json").collect()
     assert sorted((r.pos, json.loads(r.record)["client"]) for r in rows) == [(1, "Zoë"), (2, "b")]
+    assert {r.record.split(":")[-1].strip(" }\n") for r in rows} == {"1", "2.0"}
     with pytest.raises(FileNotFoundError):
-        zones.read_json_array_files(spark, os.path.join(folder, "missing_*.json"))
+        zones.read_json_array_files(spark, folder, "missing_*.json")
     with open(os.path.join(folder, "sales_bad.json"), "w") as f:
         f.write('{"not": "an array"}')
     with pytest.raises(Exception):
-        zones.read_json_array_files(spark, os.path.join(folder, "sales_*.json")).collect()
+        zones.read_json_array_files(spark, folder, "sales_*.json").collect()
+
+
+def test_documented_options(spark):
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(__file__), "made_up_feed.py"))
+    paged_feed.register(spark)
+    reader = spark.read.format("paged_feed").option("fetcher", "made_up_feed:fetcher")
+    ranged = reader.option("shops", '["s"]').option("start_date", "2024-01-01").option("end_date", "2024-01-02")
+    assert ranged.load().select("shop", "sale_date").collect() == [("s", "2024-01-01")]
+    keyed = spark.read.format("paged_feed").option("fetcher", "made_up_feed:fetcher")
+    assert keyed.option("keys", '[["s", "2024-01-01"], ["s", "2024-01-02"]]').load().count() == 1
 
 
 def test_ingest_feed_to_raw(spark, scratch):
