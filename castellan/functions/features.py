@@ -30,7 +30,7 @@ def log_positive(c) -> Column:
 
 
 def uniform_bin(c, lo: float | None, hi: float | None, k: int) -> Column:
-    """Equal-width bins 1..k between lo and hi; x >= hi gets k + 1.
+    """Equal-width bins 1..k between lo and hi; x >= hi gets k + 1, x < lo gets 0.
 
     NULL when x is NULL or the range is empty (lo = hi, or no values).
     """
@@ -41,7 +41,8 @@ def uniform_bin(c, lo: float | None, hi: float | None, k: int) -> Column:
         return F.lit(None).cast("int")
     width = float(hi) - float(lo)
     inside = F.floor(F.lit(float(k)) * (x - F.lit(float(lo))) / F.lit(width)) + 1
-    return F.when(x >= F.lit(float(hi)), F.lit(k + 1)).otherwise(inside).cast("int")
+    return (F.when(x >= F.lit(float(hi)), F.lit(k + 1)).when(x < F.lit(float(lo)), F.lit(0))
+            .otherwise(inside).cast("int"))
 
 
 def robust_scale(c, q1: float | None, median: float | None, q3: float | None) -> Column:

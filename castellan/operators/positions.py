@@ -7,8 +7,8 @@ tie-breaker), sorted within each partition and numbered locally. The partitioned
 rows are checkpointed so that every later step sees exactly the same partitions;
 the per-partition totals (one number per partition) become prefix offsets.
 
-The same machinery yields ``ntile`` tiles, equal-count bins, dense codes, ranks with
-ties and exact interpolated percentiles.
+The same machinery yields dense codes, ranks with ties and exact interpolated percentiles.
+Tiles and splits need no positions of all rows: see :mod:`castellan.operators.selection`.
 """
 
 from __future__ import annotations
@@ -71,58 +71,6 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], *, weight: str | N
     return out.drop("_part"), total
 
 
-def tile_of_position(pos: Column, n: Column | int, k: int) -> Column:
-    """``ntile(k)`` for 0-based position ``pos`` among ``n`` rows.
-
-    With q, m = divmod(n, k) the first m tiles take q + 1 rows, the rest q.
-    When n < k every row is its own tile.
-    """
-    n = F.lit(n) if isinstance(n, int) else n
-    q = F.floor(n / k).cast("bigint")
-    m = (n % k).cast("bigint")
-    big = m * (q + 1)
-    in_big = F.floor(pos / (q + 1)) + 1
-    in_small = m + F.floor((pos - big) / F.greatest(q, F.lit(1))) + 1
-    return F.when(pos < big, in_big).otherwise(in_small).cast("int")
-
-
-def ntile(df: DataFrame, order: Sequence[Column], k: int, tile_col: str = "tile",
-          partitions: int | None = None) -> DataFrame:
-    """Distributed ``ntile(k) OVER (ORDER BY order)``; ``order`` must be total."""
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    positioned, n = ordered_positions(df, order, partitions=partitions)
-    return positioned.withColumn(tile_col, tile_of_position(F.col("_pos"), n, k)).drop("_pos")
-
-
-def grouped_ntile(df: DataFrame, group_col: str, order: Sequence[Column], k: int,
-                  tile_col: str = "tile", partitions: int | None = None) -> DataFrame:
-    """``ntile(k)`` within each value of ``group_col`` (a handful of groups, such as
-    the columns of a long-format table), in one range pass for all groups.
-
-    ``order`` must be total within a group; the groups are placed one after another.
-    """
-    counts = {r[0]: int(r[1]) for r in df.groupBy(group_col).count().collect()}
-    full_order = [F.col(group_col).asc_nulls_last(), *order]
-    positioned, _ = ordered_positions(df, full_order, partitions=partitions)
-    starts, running = {}, 0
-    for name in sorted(counts, key=lambda v: (v is None, v)):
-        starts[name] = running
-        running += counts[name]
-    start = _lookup(F.col(group_col), starts)
-    n = _lookup(F.col(group_col), counts)
-    local = F.col("_pos") - start
-    return positioned.withColumn(tile_col, tile_of_position(local, n, k)).drop("_pos")
-
-
-def _lookup(key: Column, mapping: dict) -> Column:
-    expr = None
-    for name, value in mapping.items():
-        cond = key.isNull() if name is None else key == F.lit(name)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr if expr is not None else F.lit(None)
-
-
 def rank_by(df: DataFrame, metric: str, descending: bool = True, nulls_first: bool = True,
             rank_col: str = "rnk", partitions: int | None = None) -> DataFrame:
     """``RANK() OVER (ORDER BY metric)`` for every row, computed at scale.

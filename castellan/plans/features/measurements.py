@@ -5,22 +5,21 @@ Statistics are fitted once per run and reach the driver as a handful of numbers:
 one aggregate pass gives count, min, max, mean and sample deviation of every
 measurement; one distributed positions pass gives the exact quartiles and the
 binarize cutoffs of all columns together; the category levels are a bounded list.
-Transforms are then column expressions in a single projection. Equal-count bins
-need an exact global order per column, done by one range-partitioned pass over the
-long form of all four columns and joined back by row id.
+Equal-count bins need the rows at their borders only, found by counting. Transforms are then
+column expressions in a single projection, which applies to any other relation as well: statistics
+can come from a reference group or from the training rows alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.functions import features as fx
-from castellan.operators import positions
+from castellan.operators import positions, selection
 from castellan.sources.tables import tables
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -133,16 +132,11 @@ def interaction_columns(columns=MEASUREMENTS):
     return out
 
 
-def quantile_bins(df: DataFrame, k: int = 5, columns=MEASUREMENTS, row_id: str = ROW_ID) -> DataFrame:
-    """row_id plus ``<v>_quantile_bin`` per column: ntile(k) over all rows ordered by
-    v (NULL last) then row id. All columns share one range-partitioned pass."""
-    long = reduce(DataFrame.unionByName, [
-        df.select(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_v"), F.col(row_id))
-        for c in columns])
-    binned = positions.grouped_ntile(long, "_column",
-                                     [F.col("_v").asc_nulls_last(), F.col(row_id).asc()], k, "_bin")
-    wide = binned.groupBy(row_id).pivot("_column", list(columns)).agg(F.first("_bin"))
-    return wide.select(row_id, *[F.col(c).cast("int").alias(f"{c}_quantile_bin") for c in columns])
+def quantile_bin_columns(df: DataFrame, k: int = 5, columns=MEASUREMENTS, row_id: str = ROW_ID):
+    """``<v>_quantile_bin`` per column: ntile(k) over all rows of ``df``, ordered by v (NULL last) then
+    row id. A row of another relation takes the bin of the last row of ``df`` before it, or 1."""
+    orders = {c: [*selection.nulls_last(F.col(c)), F.col(row_id)] for c in columns}
+    return [tile.alias(f"{c}_quantile_bin") for c, tile in selection.tiles(df, orders, k).items()]
 
 
 # ---------------------------------------------------------------- queries
@@ -164,7 +158,8 @@ def bin_uniform(spark: SparkSession, source, k: int = 5) -> DataFrame:
 
 def bin_quantile(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """Equal-count bins 1..k per measurement, splitting rows rather than values."""
-    return quantile_bins(measurements(spark, source), k)
+    df = measurements(spark, source)
+    return _keyed(df, quantile_bin_columns(df, k))
 
 
 def scale_robust(spark: SparkSession, source) -> DataFrame:
@@ -219,6 +214,23 @@ def encode_one_hot(spark: SparkSession, source) -> DataFrame:
     return df.select(ROW_ID, *fx.one_hot(LABEL, class_levels(df), LABEL))
 
 
+def transform_by_source_relation(spark: SparkSession, source, reference: str = "species = 'setosa'") -> DataFrame:
+    """Scale, binarize and encode all measurements with the statistics of a reference group.
+
+    Median, quartiles, cutoffs and the set of species come from the rows that meet the condition ``reference``
+    only. A species that the group lacks has no indicator column, and a measurement of which the group has
+    no value gives NULL when scaled and 0 when binarized.
+    """
+    df = measurements(spark, source)
+    return transformed(df, fit_statistics(df.where(reference)))
+
+
+def transformed(target: DataFrame, stats: FittedStats) -> DataFrame:
+    """Robust scaling, median flags and species indicators of ``target`` by statistics of any relation."""
+    return _keyed(target, [*robust_columns(stats), *binarize_percentile_columns(stats),
+                           *fx.one_hot(LABEL, stats.levels, LABEL)])
+
+
 def distinct_species(spark: SparkSession, source) -> DataFrame:
     """Species values present, with their row counts, ascending (NULL last)."""
     df = measurements(spark, source)
@@ -271,29 +283,29 @@ def feature_columns(columns=MEASUREMENTS) -> list[str]:
     return names
 
 
-def build_feature_table(df: DataFrame, stats: FittedStats | None = None, k: int = 5,
-                        cutoff: float = 0.5) -> DataFrame:
-    """The wide feature table of ``df``: row id, 48 features, the class, its code and
-    one indicator per class. ``stats`` defaults to a fit on ``df`` itself."""
-    stats = stats or fit_statistics(df, percentiles=sorted({0.25, 0.5, 0.75, cutoff}))
-    bins = quantile_bins(df, k)
-    uniform = {c: fx.uniform_bin(c, stats.minimum[c], stats.maximum[c], k) for c in MEASUREMENTS}
-    projected = [F.col(ROW_ID), *[F.col(c) for c in MEASUREMENTS]]
-    for c in MEASUREMENTS:
-        projected += [F.col(f"{c}_quantile_bin"), uniform[c].alias(f"{c}_uniform_bin")]
-    for c in MEASUREMENTS:
-        projected += [
-            fx.robust_scale(c, _pct(stats, c, 0.25), _pct(stats, c, 0.5), _pct(stats, c, 0.75))
-            .alias(f"{c}_robust_scaled"),
-            fx.max_abs_scale(c, stats.minimum[c], stats.maximum[c]).alias(f"{c}_max_absolute_scaled"),
-            fx.min_max_scale(c, stats.minimum[c], stats.maximum[c]).alias(f"{c}_max_min_max_scaled")]
+def build_feature_table(df: DataFrame, fitted_on: DataFrame | None = None, k: int = 5, cutoff: float = 0.5,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """The wide feature table of ``df``: row id, 48 features, the class, its code and one indicator per class.
+
+    Statistics and bins are those of ``fitted_on``, by default ``df`` itself; codes and indicators
+    always cover the classes of ``df``. Columns named in ``keep`` follow the row id.
+    """
+    relation = df if fitted_on is None else fitted_on
+    stats = fit_statistics(relation, percentiles=sorted({0.25, 0.5, 0.75, cutoff}), label=None)
+    stats.levels = class_levels(df)
+    uniform = uniform_bin_columns(stats, k)
+    projected = [F.col(ROW_ID), *[F.col(c) for c in (*keep, *MEASUREMENTS)]]
+    for bins in zip(quantile_bin_columns(relation, k), uniform):
+        projected += bins
+    for scaled in zip(robust_columns(stats), max_abs_columns(stats), min_max_columns(stats)):
+        projected += scaled
     projected += log_columns()
     projected += binarize_percentile_columns(stats, cutoff)
     projected += standard_columns(stats)
     projected += interaction_columns()
     projected += [F.col(LABEL), fx.label_code(LABEL, stats.levels).alias("species_label_encoded")]
     projected += fx.one_hot(LABEL, stats.levels, LABEL)
-    return df.join(bins, ROW_ID, "left").select(*projected)
+    return df.select(*projected)
 
 
 def feature_table_build(spark: SparkSession, source, output_path: str | None = None,

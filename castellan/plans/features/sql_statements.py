@@ -110,3 +110,17 @@ FEATURE_TABLE_SQL = (
     f"WITH {_STATS}, {_LEVELS} "
     f"SELECT m.measurement_id, {_FEATURES}, m.species, {_LABEL}, {', '.join(_ONE_HOT)} "
     "FROM measurements m CROSS JOIN stats LEFT JOIN levels l ON m.species = l.level")
+
+_GROUP_STATS = ", ".join(
+    f"quantile_cont({v}, 0.25) AS {v}_q1, quantile_cont({v}, 0.5) AS {v}_q2, quantile_cont({v}, 0.75) AS {v}_q3"
+    for v in ("sepal_length", "sepal_width", "petal_length", "petal_width"))
+SETOSA_RELATIVE_SQL = f"""
+WITH stats AS (SELECT {_GROUP_STATS} FROM measurements WHERE species = 'setosa')
+SELECT measurement_id,
+       {", ".join(f"({v} - {v}_q2) / nullif({v}_q3 - {v}_q1, 0) AS {v}_robust_scaled"
+                  for v in ("sepal_length", "sepal_width", "petal_length", "petal_width"))},
+       {", ".join(f"CAST(coalesce({v} >= {v}_q2, false) AS INTEGER) AS {v}_binarized"
+                  for v in ("sepal_length", "sepal_width", "petal_length", "petal_width"))},
+       CAST(coalesce(species = 'setosa', false) AS INTEGER) AS species_setosa
+FROM measurements, stats
+"""

@@ -1,9 +1,9 @@
 """Order statistics of payment amounts: exact and approximate quartiles, tiles,
 equal-count bins and dense codes.
 
-Exact answers use the distributed positions of ``castellan.operators.positions``
-(range partitioning on the full sort key, so a heavily repeated amount is split
-across tasks by its payment id). Approximate answers use Spark's mergeable
+Exact percentiles and codes use distributed positions of the distinct amounts
+(``castellan.operators.positions``), tiles the payments at their borders, found by counting
+(``castellan.operators.selection``). Approximate answers use Spark's mergeable
 quantile sketch, whose partial states are combined map-side.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.operators import positions
+from castellan.operators import positions, selection
 from castellan.sources.tables import tables
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -41,8 +41,8 @@ def approx_percentiles(spark: SparkSession, source, ps=QUARTILES) -> DataFrame:
 def ntile_payments(spark: SparkSession, source, k: int = 10) -> DataFrame:
     """All payments cut into k tiles by amount (NULL last), then payment id."""
     t = tables(spark, source)
-    order = [F.col("amount").asc_nulls_last(), F.col("payment_id").asc()]
-    return positions.ntile(t.payment.select("payment_id", "amount"), order, k).select("payment_id", "tile")
+    key = [*selection.nulls_last(F.col("amount")), F.col("payment_id")]
+    return t.payment.select("payment_id", selection.tiles(t.payment, {"amount": key}, k)["amount"].alias("tile"))
 
 
 def approx_quantile_bins(spark: SparkSession, source, k: int = 10) -> DataFrame:

@@ -17,12 +17,15 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.operators.positions import ordered_positions
+from castellan.functions.features import label_code
+from castellan.operators import selection
 from castellan.session import checkpoint_dir
 from castellan.plans.features import measurements as mf
 
@@ -64,9 +67,10 @@ class ForestSettings:
 
 # ---------------------------------------------------------------- assembling and splitting
 
-def assemble(feature_table: DataFrame, features: list[str] | None = None) -> tuple[DataFrame, int]:
-    """row id, label (the class code as DOUBLE) and ``features`` (ARRAY<DOUBLE>, table
-    order). Rows with a NULL feature are left out; their number is returned."""
+def assemble(feature_table: DataFrame, features: list[str] | None = None,
+             keep: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """row id, label (the class code as DOUBLE), ``features`` (ARRAY<DOUBLE>, table
+    order) and the columns named in ``keep``. Rows with a NULL feature are left out; their number is returned."""
     features = features or mf.feature_columns()
     leaked = [f for f in features if f == mf.LABEL or f.startswith(f"{mf.LABEL}_")]
     if leaked:
@@ -74,25 +78,34 @@ def assemble(feature_table: DataFrame, features: list[str] | None = None) -> tup
     values = F.array(*[F.col(f).cast("double") for f in features])
     complete = F.forall(values, lambda x: x.isNotNull())
     tagged = feature_table.select(ROW_ID, F.col(LABEL_CODE).cast("double").alias("label"),
-                                  values.alias("features"), complete.alias("_complete"))
+                                  values.alias("features"), *keep, complete.alias("_complete"))
     counts = tagged.groupBy("_complete").count().collect()
     dropped = sum(r["count"] for r in counts if not r["_complete"])
     return tagged.where("_complete").drop("_complete"), int(dropped)
 
 
-def split(assembled: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
-    """row id and is_test, with exactly ceil(test_size * n) test rows.
+def in_test_set(rows: DataFrame, test_size: float = 0.3, seed: int = 42) -> Column:
+    """Whether a row of ``rows`` belongs to the test set of exactly ceil(test_size * n) rows.
 
     Rows are ordered by a seeded hash of their id (ties by id) and the first rows of
     that order form the test set; the order is global and exact, so the split is the
-    same for any partitioning or cluster size.
+    same for any partitioning or cluster size. Only the first training row is looked for.
     """
     if not 0.0 <= test_size <= 1.0:
         raise ValueError("test_size must lie in [0, 1]")
-    keyed = assembled.select(ROW_ID, F.xxhash64(F.lit(seed), F.col(ROW_ID)).alias("_h"))
-    positioned, n = ordered_positions(keyed, [F.col("_h").asc(), F.col(ROW_ID).asc()])
-    n_test = math.ceil(test_size * n - 1e-9)
-    return positioned.select(ROW_ID, (F.col("_pos") < n_test).alias("is_test"))
+    key = [F.xxhash64(F.lit(seed), F.col(ROW_ID)), F.col(ROW_ID)]
+
+    def first_training_row(n: int) -> list[int]:
+        n_test = math.ceil(test_size * n - 1e-9)
+        return [n_test] if n_test < n else []
+
+    found = selection.keys_at(rows, {"split": key}, first_training_row)["split"]
+    return ~selection.at_or_after(key, found[0]) if found else F.lit(True)
+
+
+def split(assembled: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    """row id and is_test, with exactly ceil(test_size * n) test rows."""
+    return assembled.select(ROW_ID, in_test_set(assembled, test_size, seed).alias("is_test"))
 
 
 # ---------------------------------------------------------------- fitting and scoring
@@ -113,12 +126,38 @@ def _vectors(rows: DataFrame, positions: list[int] | None) -> DataFrame:
     return rows.select(ROW_ID, "label", "is_test", array_to_vector(values).alias("vector"))
 
 
+def _fitting_rows(training: DataFrame, settings: ForestSettings) -> DataFrame:
+    chosen = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit("fit"), F.col(ROW_ID)), F.lit(max(1, training.count())))
+    return training.where(chosen < settings.fit_rows)
+
+
+def fit_classifier(labelled: DataFrame, settings: ForestSettings | None = None) -> PipelineModel:
+    """A forest over ``features`` that predicts ``species``, together with the names that it predicts.
+
+    ``labelled`` comes from :func:`assemble` with the species kept, which must not be NULL.
+    """
+    settings = settings or ForestSettings()
+    names = mf.class_levels(labelled)
+    code = label_code(mf.LABEL, names).cast("double")
+    rows = labelled.select(ROW_ID, code.alias("label"), array_to_vector("features").alias("vector"))
+    rows = rows.repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache()
+    try:
+        model = settings.classifier().fit(_fitting_rows(rows, settings))
+    finally:
+        rows.unpersist()
+    return PipelineModel([model, IndexToString(inputCol="prediction", outputCol="predicted_species", labels=names)])
+
+
+def predict_species(assembled: DataFrame, model_dir: str) -> DataFrame:
+    """row id, species and predicted_species of every row, by the model saved in ``model_dir``."""
+    scored = PipelineModel.load(model_dir).transform(assembled.withColumn("vector", array_to_vector("features")))
+    return scored.select(ROW_ID, mf.LABEL, "predicted_species")
+
+
 def fit_and_score(rows: DataFrame, names: list[str], positions: list[int] | None,
                   settings: ForestSettings, model_type: str) -> ModelReport:
     data = _vectors(rows, positions)
-    training = data.where(~F.col("is_test"))
-    chosen = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit("fit"), F.col(ROW_ID)), F.lit(max(1, training.count())))
-    model = settings.classifier().fit(training.where(chosen < settings.fit_rows))
+    model = settings.classifier().fit(_fitting_rows(data.where(~F.col("is_test")), settings))
     scored = model.transform(data).select("label", "prediction", "is_test")
     correct = (F.col("label") == F.col("prediction")).cast("double")
     acc = scored.groupBy("is_test").agg(F.avg(correct).alias("acc")).collect()
@@ -153,9 +192,8 @@ def train(feature_table: DataFrame, settings: ForestSettings | None = None, test
     # The table feeds the dropped-row count, the split and both fits: build it once.
     feature_table = feature_table.persist()
     assembled, dropped = assemble(feature_table, names)
-    spark = feature_table.sparkSession
-    checkpoint_dir(spark)
-    labelled = assembled.join(split(assembled, test_size, seed), ROW_ID)
+    checkpoint_dir(feature_table.sparkSession)
+    labelled = assembled.withColumn("is_test", in_test_set(assembled, test_size, seed))
     counts = {r["is_test"]: r["count"] for r in labelled.groupBy("is_test").count().collect()}
     rows = labelled.repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache()
     try:

@@ -11,10 +11,11 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castellan.plans.features import measurements as mf
 from castellan.plans.training import forest
-from castellan.session import scratch_dir
+from castellan.session import scratch_dir, written
 
 _LOG = logging.getLogger(__name__)
 
@@ -42,6 +43,51 @@ def train_test_split(spark: SparkSession, source, test_size: float = 0.3, seed:
     return forest.split(assembled, test_size, seed)
 
 
+def feature_table_fit_on_train(spark: SparkSession, source, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    """The feature table with statistics and bins of the training rows only, so that test rows leak nothing.
+
+    ``is_test`` follows the split of :func:`train_test_split` and is NULL for rows that it leaves out.
+    """
+    table = _feature_table(spark, source)
+    complete = F.forall(F.array(*[F.col(f).cast("double") for f in mf.feature_columns()]), lambda x: x.isNotNull())
+    in_test = forest.in_test_set(table.where(complete), test_size, seed)
+    rows = written(table.select(forest.ROW_ID, F.when(complete, in_test).alias("is_test"), *mf.MEASUREMENTS, mf.LABEL),
+                   "split")
+    return mf.build_feature_table(rows, fitted_on=rows.where(~F.col("is_test")), keep=("is_test",))
+
+
+def fit_before_split_effect(spark: SparkSession, source) -> DataFrame:
+    """Accuracy of the full forest with feature statistics of all rows and of training rows only."""
+    names, settings, out = mf.feature_columns(), forest.ForestSettings(), []
+    split = train_test_split(spark, source)
+    # The rows of the split stay the same; only their features differ.
+    for fitted_on, table in (("all_rows", _feature_table(spark, source)),
+                             ("training_rows", feature_table_fit_on_train(spark, source).where("is_test is not null"))):
+        values = F.array(*[F.col(f).cast("double") for f in names])
+        rows = (table.select(forest.ROW_ID, F.col(forest.LABEL_CODE).cast("double").alias("label"), values.alias("features"))
+                .join(split, forest.ROW_ID))
+        rows = rows.repartition(settings.partitions, forest.ROW_ID).sortWithinPartitions(forest.ROW_ID).cache()
+        try:
+            report = forest.fit_and_score(rows, names, None, settings, fitted_on)
+        finally:
+            rows.unpersist()
+        out.append((fitted_on, report.train_accuracy, report.test_accuracy))
+    return spark.createDataFrame(out, "fitted_on STRING, train_accuracy DOUBLE, test_accuracy DOUBLE")
+
+
+def score_measurements(spark: SparkSession, source, model_dir: str | None = None) -> DataFrame:
+    """Train on all labelled rows, save the model with its species names, and score every complete row with it.
+
+    The model is written to ``model_dir``, by default a fresh folder below the checkpoint folder, and loaded
+    from there for scoring. Rows with a NULL feature are left out and their number is logged.
+    """
+    model_dir = model_dir or f"{scratch_dir(spark, 'scoring')}/model"
+    assembled, dropped = forest.assemble(_feature_table(spark, source), keep=(mf.LABEL,))
+    _LOG.warning("%d rows with a NULL feature left out", dropped)
+    forest.fit_classifier(assembled.where(F.col(mf.LABEL).isNotNull())).save(model_dir)
+    return forest.predict_species(assembled, model_dir)
+
+
 def _report_frame(spark: SparkSession, report: forest.ModelReport) -> DataFrame:
     return spark.createDataFrame(
         [(report.model_type, report.train_accuracy, report.test_accuracy, len(report.features))],

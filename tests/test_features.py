@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from castellan.functions import features as fx
-from castellan.operators import positions
 from castellan.plans.features import measurements as m
 from castellan.plans.features import sql_statements as sql
 
@@ -13,6 +12,7 @@ CASES = [
     (m.log_positive, sql.LOG_POSITIVE_SQL),
     (m.bin_uniform, sql.UNIFORM_BINS_SQL),
     (m.bin_quantile, sql.QUANTILE_BINS_SQL),
+    (m.transform_by_source_relation, sql.SETOSA_RELATIVE_SQL),
     (m.scale_robust, sql.ROBUST_SCALED_SQL),
     (m.scale_max_abs, sql.MAX_ABS_SCALED_SQL),
     (m.scale_min_max, sql.MIN_MAX_SCALED_SQL),
@@ -103,17 +103,6 @@ def test_categories(spark):
         fx.one_hot("c", ["a-b", "a b"], "c")
 
 
-def test_distributed_ntile_equals_window(spark):
-    # Heavy ties: one value holds most rows, so ranges must split it by id.
-    data = [(i, float(i % 3 if i % 4 else 7)) for i in range(997)]
-    frame = spark.createDataFrame(data, "id long, v double")
-    order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
-    ours = positions.ntile(frame, order, 7, partitions=5)
-    from pyspark.sql import Window
-    builtin = frame.select("id", "v", F.ntile(7).over(Window.orderBy(*order)).alias("tile"))
-    assert sorted(ours.select("id", "tile").collect()) == sorted(builtin.select("id", "tile").collect())
-
-
 def test_feature_table_columns(spark):
     table = m.feature_table_build(spark, data_dir("sf0.01"))
     features = m.feature_columns()
@@ -131,3 +120,30 @@ def test_any_number_of_species(spark):
     codes = {r.measurement_id: r.species_label_encoded for r in m.encode_label(spark, source).collect()}
     assert codes == {i: i for i in range(1001)}
     assert len(m.encode_one_hot(spark, source).columns) == 1002
+
+
+def test_statistics_of_a_reference_group(spark):
+    rows = [(1, 1.0, None, 5.0, 0.0, "a"), (2, 3.0, None, 5.0, 1.0, "a"), (3, 9.0, 2.0, 5.0, None, "b"), (4, None, 1.0, 7.0, 2.0, None)]
+    world = {"measurements": spark.createDataFrame(
+        rows, "measurement_id long, sepal_length double, sepal_width double, petal_length double, petal_width double, "
+              "species string")}
+    got = {r["measurement_id"]: r for r in m.transform_by_source_relation(spark, world, "species = 'a'").collect()}
+    assert [got[i]["sepal_length_robust_scaled"] for i in (1, 2, 3, 4)] == [-1.0, 1.0, 7.0, None]
+    assert [got[i]["sepal_length_binarized"] for i in (1, 2, 3, 4)] == [0, 1, 1, 0]
+    # The group has no sepal widths, and its petal lengths don't vary.
+    assert {(r["sepal_width_robust_scaled"], r["sepal_width_binarized"]) for r in got.values()} == {(None, 0)}
+    assert {r["petal_length_robust_scaled"] for r in got.values()} == {None}
+    assert [got[i]["species_a"] for i in (1, 2, 3, 4)] == [1, 1, 0, 0] and "species_b" not in got[1]
+    more = world["measurements"].unionByName(world["measurements"].where("species = 'b'").withColumn("measurement_id", F.lit(9)))
+    again = {r["measurement_id"]: r for r in m.transform_by_source_relation(spark, {"measurements": more}, "species = 'a'").collect()}
+    assert {i: again[i] for i in got} == got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_relation_as_source_and_target(spark, scale):
+    folder = data_dir(scale)
+    whole = m.transform_by_source_relation(spark, folder, "true")
+    parts = (m.scale_robust(spark, folder).join(m.binarize_percentile(spark, folder), "measurement_id")
+             .join(m.encode_one_hot(spark, folder), "measurement_id"))
+    assert whole.columns == parts.columns
+    assert sorted(whole.collect(), key=str) == sorted(parts.collect(), key=str)
