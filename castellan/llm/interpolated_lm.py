@@ -6,16 +6,17 @@ weights come from expectation-maximisation over all training words, each held ou
 counts in turn.
 
 Blocks of documents send the owners of hash ranges their distinct words and word pairs with
-counts, Golomb-coded, and get the corpus totals back.
+counts, Golomb-coded, and get the corpus totals back. A block keeps one total for each distinct word and
+pair; its texts are scored from them without ever listing the totals of single words.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from castellan.llm.golomb_dedup import golomb_decode, golomb_encode
 from castellan.llm.tables import read_table, stored
 from castellan.llm.words import mix64, text_slices, word_hashes
 
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 250_000
+# Keys that an owner adds up at once, on average.
+OWNED_KEYS = 1_000_000
 # The end of a text is a word of its own and the context of the next text's first word.
 END = np.uint64(0x2545F4914F6CDD1D)
 PAIR = np.uint64(1 << 63)
@@ -33,6 +36,20 @@ NO_ID = -(1 << 63)
 STEPS = 2          # cells of the weights' histogram per factor of two
 ROUNDS = 60
 
+_BLOCK = "block string, n long, ids binary, held_out binary, lengths binary, words binary, codes binary"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The numbers in as few bytes each as the largest needs, compressed, behind their number and width."""
+    values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    return np.array([len(values), values.itemsize], dtype=np.int64).tobytes() + pa.compress(
+        values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    n, width = np.frombuffer(packed[:16], dtype=np.int64).tolist()
+    return np.frombuffer(pa.decompress(packed[16:], n * width, codec="zstd", asbytes=True), dtype=f"u{width}")
+
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as numbers of distinct words, in blocks of bounded size."""
@@ -43,16 +60,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.clear()
         distinct, codes = np.unique(words, return_inverse=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().hex]), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                ids, out, lengths, distinct, codes.astype(np.int32)))],
-            ["block", "ids", "held_out", "lengths", "words", "codes"])
+            [pa.array([uuid.uuid4().hex]), pa.array([len(codes)]), *(pa.array([x], pa.binary()) for x in (
+                ids.tobytes(), _pack(out), _pack(lengths), distinct.tobytes(), _pack(codes)))],
+            ["block", "n", "ids", "held_out", "lengths", "words", "codes"])
 
     for batch in batches:
         ids, out = batch.column(0).fill_null(NO_ID).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-        for first, data, offsets in text_slices(batch.column(1)):
+        for first, data, offsets in text_slices(batch.column(1), 1 << 19):
             words, rows = word_hashes(data, offsets)
             some = slice(first, first + len(offsets) - 1)
-            held.append((ids[some], out[some].astype(bool), np.diff(rows) + 1, np.insert(words, rows[1:], END)))
+            held.append((ids[some], out[some].astype(np.uint8), np.diff(rows) + 1, np.insert(words, rows[1:], END)))
             if sum(len(x[3]) for x in held) >= BLOCK_WORDS:
                 yield block()
     if held:
@@ -61,8 +78,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keys(words: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(word keys, number of each token's word, pair keys, number of each token's pair)."""
-    distinct = np.frombuffer(words, dtype=np.uint64)
-    codes = np.frombuffer(codes, dtype=np.int32)
+    distinct, codes = np.frombuffer(words, dtype=np.uint64), _unpack(codes)
     tokens = distinct[codes]
     before = np.concatenate([[END], tokens[:-1]])
     pairs, places = np.unique((mix64(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(1)) | PAIR,
@@ -76,57 +92,70 @@ def _send(owners: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held_out, lengths, words, codes in zip(*(c.to_pylist() for c in batch.columns)):
-                learned = np.repeat(~np.frombuffer(held_out, dtype=bool), np.frombuffer(lengths, dtype=np.int64))
+                learned = np.repeat(_unpack(held_out) == 0, _unpack(lengths))
                 words, codes, pairs, places = _keys(words, codes)
                 keys = np.concatenate([words, pairs])
                 counts = np.concatenate([np.bincount(codes[learned], minlength=len(words)),
                                          np.bincount(places[learned], minlength=len(pairs))])
                 cuts = np.searchsorted(keys, np.array([k * span for k in range(owners)], dtype=np.uint64))
+                rows = []
                 for owner, (a, b) in enumerate(zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)])):
                     if a < b:
-                        shift, unary, rest = golomb_encode(keys[a:b] - np.uint64(owner * span))
-                        yield pa.RecordBatch.from_pylist([{
-                            "block": block, "owner": owner, "n": b - a, "shift": shift, "unary": unary,
-                            "rest": rest, "counts": counts[a:b].tobytes()}])
+                        rows.append((block, owner, b - a, *golomb_encode(keys[a:b] - np.uint64(owner * span)),
+                                     _pack(counts[a:b])))
+                names = ["block", "owner", "n", "shift", "unary", "rest", "counts"]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
     return send
 
 
 def _total(owners: int):
     span = (1 << 64) // owners + 1
 
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
+    def total(rows: pa.Table) -> pa.Table:
         """Corpus counts of all received keys, and how many of them are words seen in training."""
-        keys = [golomb_decode(*row) for row in rows[["n", "shift", "unary", "rest"]].itertuples(index=False)]
+        keys = [golomb_decode(*row) for row in zip(*(rows[c].to_pylist() for c in ("n", "shift", "unary", "rest")))]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), dtype=np.int64)).astype(np.int64)
-        words = distinct + np.uint64(int(rows["owner"].iloc[0]) * span) < PAIR
+        counts = np.concatenate([_unpack(x.as_buffer().to_pybytes()) for x in rows["counts"]])
+        totals = np.bincount(place, counts).astype(np.int64)
+        words = distinct + np.uint64(rows["owner"][0].as_py() * span) < PAIR
         known = np.zeros(len(rows), dtype=np.int64)
         known[0] = (words & (totals > 0)).sum()
-        parts = np.split(totals[place], np.cumsum(rows["n"].to_numpy())[:-1])
-        return pd.DataFrame({"block": rows["block"], "owner": rows["owner"], "known": known,
-                             "totals": [p.tobytes() for p in parts]})
+        ends = np.cumsum([len(k) for k in keys])
+        parts = [_pack(totals[place[end - len(k):end]]) for k, end in zip(keys, ends.tolist())]
+        return pa.table({"block": rows["block"], "owner": rows["owner"], "known": known,
+                         "totals": pa.array(parts, pa.binary())})
     return total
 
 
-def _counted(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """Per document the corpus counts of its words and of each with the word before."""
-    row = blocks.iloc[0]
-    words, codes, _, places = _keys(row["words"], row["codes"])
-    totals = np.frombuffer(b"".join(answers.sort_values("owner")["totals"]), dtype=np.int64)
-    ends = np.cumsum(np.frombuffer(row["lengths"], dtype=np.int64))[:-1]
-    return pd.DataFrame({
-        "doc_id": np.frombuffer(row["ids"], dtype=np.int64),
-        "held_out": np.frombuffer(row["held_out"], dtype=bool),
-        "words": [x.tobytes() for x in np.split(totals[codes], ends)],
-        "pairs": [x.tobytes() for x in np.split(totals[len(words) + places], ends)]})
+class Counts(NamedTuple):
+    """Corpus counts of a block's texts: per token its word and the word with the one before; per text
+    its id, whether it is held out, and its number of tokens."""
+
+    word: np.ndarray
+    pair: np.ndarray
+    ids: np.ndarray
+    held_out: np.ndarray
+    lengths: np.ndarray
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+    for batch in batches:
+        for i in range(len(batch)):
+            ids, held_out, lengths, words, codes, answers = (batch.column(k)[i].as_py() for k in range(6))
+            words, codes, _, places = _keys(words, codes)
+            answers.sort(key=lambda answer: answer["owner"])
+            totals = np.concatenate([_unpack(answer["totals"]).astype(np.int64) for answer in answers])
+            yield Counts(totals[codes], totals[len(words):][places], np.frombuffer(ids, dtype=np.int64),
+                         _unpack(held_out) > 0, _unpack(lengths).astype(np.int64))
 
 
-def _shares(word: np.ndarray, pair: np.ndarray, ends: int, n: int, left_out: int):
-    """(context bucket, share after the context, share of all words) of a text's words, with
+def _shares(counts: Counts, ends: int, n: int, left_out: int):
+    """(context bucket, share after the context, share of all words) of a block's tokens, with
     ``left_out`` occurrences of each taken from the counts."""
-    context = np.concatenate([[ends], word[:-1]]) - left_out
+    context = np.concatenate([[ends], counts.word[:-1]]) - left_out
     bucket = np.frexp(np.maximum(context, 0).astype(np.float64))[1]
-    return bucket, (pair - left_out) / np.maximum(context, 1), (word - left_out) / max(n - left_out, 1)
+    return (bucket, (counts.pair - left_out) / np.maximum(context, 1),
+            (counts.word - left_out) / max(n - left_out, 1))
 
 
 def fit_weights(counted: DataFrame, ends: int, n: int, vocabulary: int) -> np.ndarray:
@@ -136,34 +165,17 @@ def fit_weights(counted: DataFrame, ends: int, n: int, vocabulary: int) -> np.nd
     the driver, at most about 200,000 however large the corpus is.
     """
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, totals, waiting = [], [], 0
-
-            def fold() -> None:
-                found, times = np.unique(np.concatenate(codes), return_counts=True)
-                totals.append(pa.RecordBatch.from_arrays(
-                    [*(pa.array((found >> k & 0xFFFF) - 1) for k in (32, 16, 0)), pa.array(times)],
-                    ["bucket", "pair", "word", "times"]))
-                codes.clear()
-
-            for word, pair in zip(batch.column(0), batch.column(1)):
-                word, pair = (np.frombuffer(x.as_buffer(), dtype=np.int64) for x in (word, pair))
-                code, *shares = _shares(word, pair, ends, n, 1)
-                code = code.astype(np.int64) + 1
-                for s in shares:
-                    steps = np.where(s > 0, np.rint(-STEPS * np.log2(np.maximum(s, 1e-18))), -1)
-                    code = code << 16 | steps.astype(np.int64) + 1
-                codes.append(code)
-                waiting += len(code)
-                if waiting > 500_000:
-                    fold()
-                    waiting = 0
-            if codes:
-                fold()
-            yield from totals
-
-    rows = (counted.where("not held_out").select("words", "pairs")
-            .mapInArrow(cells, "bucket long, pair long, word long, times long")
+        for counts in _counts(batches):
+            code, *shares = _shares(counts, ends, n, 1)
+            code = code.astype(np.int64) + 1
+            for s in shares:
+                steps = np.where(s > 0, np.rint(-STEPS * np.log2(np.maximum(s, 1e-18))), -1)
+                code = code << 16 | steps.astype(np.int64) + 1
+            found, times = np.unique(code[np.repeat(~counts.held_out, counts.lengths)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array((found >> k & 0xFFFF) - 1) for k in (32, 16, 0)),
+                                              pa.array(times)], ["bucket", "pair", "word", "times"])
+
+    rows = (counted.mapInArrow(cells, "bucket long, pair long, word long, times long")
             .groupBy("bucket", "pair", "word").agg(F.sum("times").alias("times")).toPandas())
     weights = np.full((65, 3), 1 / 3)
     bucket, times = rows["bucket"].to_numpy(dtype=np.int64), rows["times"].to_numpy(dtype=np.float64)
@@ -187,34 +199,43 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     a repeated one are scored like all others. Only doc_id and text are read; an empty table
     gives an empty result.
     """
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(
-        _blocks, "block string, ids binary, held_out binary, lengths binary, words binary, codes binary"), "lm-blocks")
+    blocks = stored(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+                    .mapInArrow(_blocks, _BLOCK), "lm-blocks")
+    n_all = blocks.agg(F.sum("n")).first()[0] or 0
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_all // OWNED_KEYS + 1)
     answers = stored(blocks.select("block", "held_out", "lengths", "words", "codes").mapInArrow(
         _send(owners), "block string, owner long, n long, shift long, unary binary, rest binary, counts binary")
-        .groupBy("owner").applyInPandas(_total(owners), "block string, owner long, known long, totals binary"),
+        .groupBy("owner").applyInArrow(_total(owners), "block string, owner long, known long, totals binary"),
         "lm-totals")
-    counted = stored(blocks.groupBy("block").cogroup(answers.select("block", "owner", "totals").groupBy("block"))
-                     .applyInPandas(_counted, "doc_id long, held_out boolean, words binary, pairs binary"), "lm-counts")
+    # An owner answers a block once, so a block's answers are bounded like the block itself.
+    known = answers.groupBy("block").agg(F.collect_list(F.struct("owner", "totals")).alias("answers"))
+    counted = stored(blocks.join(known, "block").select(
+        "ids", "held_out", "lengths", "words", "codes", "answers"), "lm-counts")
     vocabulary = answers.agg(F.sum("known")).first()[0] or 0
-    ends, n = counted.where("not held_out").agg(
-        F.count("*"), F.sum(F.octet_length("words").cast("long") / 8).cast("long")).first()
-    n = n or 0
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for out, lengths in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                learned = _unpack(out) == 0
+                yield pa.RecordBatch.from_arrays([pa.array([int(learned.sum())]), pa.array(
+                    [int(_unpack(lengths)[learned].sum())])], ["texts", "tokens"])
+
+    ends, n = (blocks.select("held_out", "lengths").mapInArrow(sizes, "texts long, tokens long")
+               .agg(F.coalesce(F.sum("texts"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first())
     weights = fit_weights(counted, ends, n, vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for word, pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                word, pair = np.frombuffer(word, np.int64), np.frombuffer(pair, np.int64)
-                bucket, after, alone = _shares(word, pair, ends, n, 0)
-                mix = weights[bucket]
-                rows.append((len(word), int((word > 0).sum()), n,
-                             float(np.log10((word + 0.5) / (n + 0.5 * (vocabulary + 1))).sum()),
-                             float(np.log10(mix[:, 0] * after + mix[:, 1] * alone
-                                            + mix[:, 2] / (vocabulary + 1)).sum())))
+        for counts in _counts(batches):
+            bucket, after, alone = _shares(counts, ends, n, 0)
+            mix = weights[bucket]
+            first = np.cumsum(counts.lengths) - counts.lengths
+            mixed = np.log10(mix[:, 0] * after + mix[:, 1] * alone + mix[:, 2] / (vocabulary + 1))
+            base = np.log10((counts.word + 0.5) / (n + 0.5 * (vocabulary + 1)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array(c) for c in zip(*rows))],
+                [pa.array(counts.ids), pa.array(counts.held_out), pa.array(counts.lengths),
+                 pa.array(np.add.reduceat((counts.word > 0).astype(np.int64), first)),
+                 pa.array(np.full(len(first), n)), pa.array(np.add.reduceat(base, first)),
+                 pa.array(np.add.reduceat(mixed, first))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return counted.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, "

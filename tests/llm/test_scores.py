@@ -41,17 +41,31 @@ def test_base_score_and_held_out_gain(spark, monkeypatch, given):
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
-def test_model_is_a_probability_distribution(spark):
-    """Over the seen words and one unseen, the probabilities after any context add up to one."""
-    texts = ["a b a c", "b a", "a b", "c c c a b"] * 5
-    seen = Counter(w for t in texts for w in tokens(t))
-    docs = documents(spark, texts + ["a"] + [f"a {w}" for w in ("a", "b", "c", "new")])
-    got = by_id(interpolated_lm.score_texts(docs, F.col("n_chars") >= len(texts)))
-    first = 7 * len(texts) + 3
-    assert len(seen) == 4
-    # log P("a x", end) - log P(end | x) is not observable alone, so bound the sum from below.
-    total = sum(10 ** got[first + 7 * k]["score"] for k in range(5))
-    assert 0 < total < 1
+def test_scores_equal_a_plain_model(spark, monkeypatch):
+    """Scores of all texts from dictionaries of counts; after each context the probabilities add up to one."""
+    monkeypatch.setattr(interpolated_lm, "BLOCK_WORDS", 300)
+    monkeypatch.setattr(interpolated_lm, "OWNED_KEYS", 500)
+    fit, found = interpolated_lm.fit_weights, []
+    monkeypatch.setattr(interpolated_lm, "fit_weights", lambda *given: found.append(fit(*given)) or found[-1])
+    docs = documents(spark)
+    held = F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False))
+    got = by_id(interpolated_lm.score_texts(docs, held))
+    texts = {r["doc_id"]: tokens(r["text"]) for r in docs.collect()}
+    learned = [own for i, own in texts.items() if i % 4 != 1]
+    words = Counter(w for own in learned for w in own)
+    pairs = Counter(pair for own in learned for pair in zip([None, *own], own))
+    n, [weights] = sum(words.values()), found
+
+    def probability(before, word):
+        mix = weights[words[before].bit_length()]
+        return (mix[0] * pairs[before, word] / max(words[before], 1) + mix[1] * words[word] / n
+                + mix[2] / (len(words) + 1))
+
+    for i, own in texts.items():
+        expected = sum(math.log10(probability(*pair)) for pair in zip([None, *own], own))
+        assert math.isclose(got[i]["score"], expected, rel_tol=1e-9)
+    for before in [None, "same", "one", *list(words)[:40]]:
+        assert math.isclose(sum(probability(before, w) for w in [*words, "never seen"]), 1, rel_tol=1e-9)
 
 
 def test_empty_table(spark):
