@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.llm.tables import ROWS_PER_LOT, broadcast_if_small, read_table, stored
+from castellan.llm.tables import ROWS_PER_LOT, read_table, stored
 from castellan.llm.words import mix64, prefix_hashes, range_hashes, text_slices
 
 LENGTH = 100
@@ -246,7 +246,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     repeat a doc_id are one document. Only doc_id and text are read; an empty table gives an
     empty result.
     """
-    return (docs.select("doc_id", "text").join(broadcast_if_small(repeated_spans(docs)), "doc_id", "left")
+    return (docs.select("doc_id", "text").join(repeated_spans(docs), "doc_id", "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
@@ -255,12 +255,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): start and end of the bytes to remove, for documents that have any."""
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stored(texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, number long"), "suffix-anchors")
-    twice = (found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-             .select("anchor", (F.col("times") > COMMON_ANCHOR).cast("long").alias("common")))
+    # Stored first, so that the join can split an anchor that occurs very often.
+    twice = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+                   .select("anchor", (F.col("times") > COMMON_ANCHOR).cast("long").alias("common")), "suffix-twice")
     marks = stored(found.join(twice, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.col("number") * 2 + F.col("common")).alias("marks"))
         .mapInArrow(_pack_marks, "doc_id long, marks binary"), "suffix-marks")
-    around = stored(texts.join(broadcast_if_small(marks), "doc_id").select("doc_id", "text", "marks").mapInArrow(
+    around = stored(texts.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(
         _surroundings, "anchor long, doc_id long, start long, n long, inset long, around binary"), "suffix-around")
     compared = around.where("around is not null")
     lots = 1 + compared.count() // ROWS_PER_LOT
@@ -295,7 +296,8 @@ def cut_repeated_substrings(docs: DataFrame) -> DataFrame:
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns[:-1], names).filter(pa.array(left))
 
-    spans = broadcast_if_small(repeated_spans(docs).toDF("_cut", "_spans"))
-    done = (docs.join(spans, docs["doc_id"] == F.col("_cut"), "left")
-            .select(*(docs[c] for c in names), "_spans").mapInArrow(cut, docs.schema))
+    # The spans come last whatever the other columns are called.
+    spare = "spans" + "_" * max(map(len, names))
+    done = (docs.join(repeated_spans(docs).withColumnRenamed("spans", spare), "doc_id", "left")
+            .select(*names, spare).mapInArrow(cut, docs.schema))
     return done.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in names))
