@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from castellan.llm.tables import broadcast_if_small, read_table, stored
+from castellan.llm.tables import read_table, stored, without
 from castellan.llm.words import text_slices
 
 WINDOW = 64
 HIDDEN = 8
 # Bound of the training sample: documents per language and windows taken from each.
 SAMPLE_DOCUMENTS = 400
+# Windows labelled in one step.
+AT_ONCE = 2048
 SAMPLE_WINDOWS = 4
 EPOCHS = 12
 BATCH = 256
@@ -147,14 +149,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def train_on(docs: DataFrame) -> tuple[list[str], ByteNetwork | None]:
     """Fit the network to a sample of (doc_id, text, lang): at most 400 documents of each
     language, chosen by a hash of their id, and four windows spread over each."""
-    ranked = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "doc_id", "text", F.row_number().over(
-            Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("place"))
     step = F.greatest(F.length("text") - WINDOW, F.lit(0)) / SAMPLE_WINDOWS
-    sample = (ranked.where(F.col("place") <= SAMPLE_DOCUMENTS)
-              .select("lang", "place", F.explode(F.array(*(
-                  F.substr("text", (1 + step * (k + 0.5)).cast("int"), F.lit(WINDOW))
-                  for k in range(SAMPLE_WINDOWS)))).alias("part"))
+    parts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "doc_id", F.xxhash64("doc_id").alias("chance"), F.array(*(
+            F.substr("text", (1 + step * (k + 0.5)).cast("int"), F.lit(WINDOW))
+            for k in range(SAMPLE_WINDOWS))).alias("parts"))
+    # Every task passes on no more than the sample's size of each language, and of whole texts only the windows.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "doc_id"))
+    sample = (parts.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+              .select("lang", "place", F.explode("parts").alias("part"))
               .orderBy("lang", "place", "part").collect())
     languages = sorted({row["lang"] for row in sample})
     if not languages:
@@ -172,7 +175,8 @@ def identify_languages(docs: DataFrame, languages: list[str], network: ByteNetwo
     """(doc_id, lang_pred, score) for every document, from its whole text alone.
 
     A null text or one without a letter is ``und`` with score 0, and so is every text when
-    nothing was learned. Only doc_id and text are read.
+    nothing was learned. Rows may lack a doc_id or repeat one; an empty table gives an empty result. Only
+    doc_id and text are read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +185,8 @@ def identify_languages(docs: DataFrame, languages: list[str], network: ByteNetwo
                 known = batch.column(1).slice(first, len(offsets) - 1).is_valid().to_pylist()
                 windows, lengths, rows = cut_windows(data, offsets)
                 sums = np.zeros((rows[-1] + 1, len(languages)))
-                for k in range(0, rows[-1], 8192):
-                    some = slice(k, min(k + 8192, rows[-1]))
+                for k in range(0, rows[-1], AT_ONCE):
+                    some = slice(k, min(k + AT_ONCE, rows[-1]))
                     found = network.probabilities(windows[:, some])
                     found[np.arange(WINDOW)[:, None] >= lengths[some]] = 0
                     sums[1:][some] = found.sum(axis=0)
@@ -212,7 +216,8 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Drop documents without letters and those whose language stays below a score of 0.5.
 
-    When no document has a language to learn from, only those without letters go.
+    When no document has a language to learn from, only those without letters go. A row without a doc_id
+    always stays; rows that repeat one go together.
     """
     languages, network = train_on(docs)
     if network is None:
@@ -220,5 +225,4 @@ def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     else:
         found = identify_languages(docs, languages, network)
         dropped = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
-    dropped = stored(dropped.select(F.col("doc_id").alias("_dropped")), "language-dropped")
-    return docs.join(broadcast_if_small(dropped), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return without(docs, stored(dropped.select("doc_id"), "language-dropped"))

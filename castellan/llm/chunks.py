@@ -18,8 +18,9 @@ import pyarrow as pa
 
 from castellan.llm.words import _SPACE, mix64, prefix_hashes, range_hashes, text_slices
 
-# Distinct pieces remembered by a task; beyond that it starts afresh with the next batch.
+# Distinct pieces, and tokens in them, remembered by a task; beyond either it starts afresh with the next batch.
 REMEMBERED = 1_000_000
+REMEMBERED_TOKENS = 4_000_000
 # White space other than the six ASCII characters, and the start of special strings: texts
 # with either are encoded whole.
 _UNUSUAL = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
@@ -69,7 +70,7 @@ class ChunkEncoder:
 
     def batch(self, column: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, piece numbers, per-row offsets into them) for every slice of a column."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > REMEMBERED or len(self.ids) > REMEMBERED_TOKENS:
             self._reset()
         out = []
         for row, data, offsets in text_slices(column):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.llm.tables import (broadcast_if_small, connected_components, in_blocks, read_table,
-                                   stored)
+                                  stored, without)
 from castellan.llm.words import mix64, shingle_sets, text_slices
 
 WORDS_PER_SHINGLE = 5
@@ -33,9 +33,10 @@ STRETCH = 1 << 20
 
 def _shifted_ranks() -> np.ndarray:
     """Row p holds the ranks of place p under all circular shifts of the second permutation."""
-    ranks = np.random.Generator(np.random.PCG64(7)).permutation(DOMAIN).astype(np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(
-        np.concatenate([ranks, ranks[:BANDS * ROWS_PER_BAND]]), BANDS * ROWS_PER_BAND)
+    ranks = np.arange(DOMAIN + BANDS * ROWS_PER_BAND, dtype=np.uint32)
+    np.random.Generator(np.random.PCG64(7)).shuffle(ranks[:DOMAIN])
+    ranks[DOMAIN:] = ranks[:BANDS * ROWS_PER_BAND]
+    return np.lib.stride_tricks.sliding_window_view(ranks, BANDS * ROWS_PER_BAND)
 
 
 def _signature(shingles: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -77,11 +78,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s for _, data, offsets in text_slices(batch.column(1))
-                for s in shingle_sets(data, offsets, WORDS_PER_SHINGLE)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
-             pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "shingles", "size"])
+        for first, data, offsets in text_slices(batch.column(1)):
+            sets = shingle_sets(data, offsets, WORDS_PER_SHINGLE)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "shingles", "size"])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +208,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = broadcast_if_small(heads)
     members = (known.join(copies, "doc_id", "left_anti")
                .select("doc_id", F.explode("bands").alias("bucket")))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    # Stored first, so that the join can split a bucket that holds many documents.
+    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"),
+                     "minhash-crowded")
     members = stored(members.join(crowded, "bucket"), "minhash-members")
     wanted = broadcast_if_small(stored(members.select("doc_id").distinct(), "minhash-wanted"))
     sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
@@ -228,6 +231,4 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(broadcast_if_small(stored(dropped, "minhash-dropped")),
-                     docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return without(docs, stored(near_duplicates(docs).where("not kept").select("doc_id"), "minhash-dropped"))

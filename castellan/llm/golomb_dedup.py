@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.llm.tables import broadcast_if_small, read_table, stored
+from castellan.llm.tables import broadcast_if_small, read_table, stored, without
 
+# Keys that an owner compares at once.
+OWNED_KEYS = 2_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -93,9 +95,15 @@ def _suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(ids)], ["doc_id"])
 
 
+def owners_for(rows: DataFrame, share: int = OWNED_KEYS) -> int:
+    """Number of owners that the hash range is cut into, so that each gets ``share`` keys at most on average."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, rows.count() // share + 1)
+
+
 def suspected_copies(prints: DataFrame) -> DataFrame:
     """doc_id of all rows of (doc_id, print) whose 64-bit print occurs more than once."""
-    owners = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = owners_for(prints)
     blocks = stored(prints.select("doc_id", "print").mapInArrow(
         _send(owners), "block string, owner long, n long, shift long, unary binary, rest binary, "
                        "ids binary, sizes binary"), "golomb-blocks")
@@ -144,6 +152,4 @@ def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each group of equal texts, with all its columns."""
-    dropped = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(broadcast_if_small(stored(dropped, "golomb-dropped")),
-                     docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return without(docs, stored(exact_duplicates(docs).where("not kept").select("doc_id"), "golomb-dropped"))

@@ -39,6 +39,14 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= rows and (size or 0) <= BROADCAST_BYTES else df
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't in ``dropped``, a stored table of one column.
+
+    Rows without a doc_id stay. Other columns may have any names.
+    """
+    return docs.join(broadcast_if_small(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each linked node.
 
