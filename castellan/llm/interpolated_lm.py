@@ -40,15 +40,18 @@ _BLOCK = "block string, n long, ids binary, held_out binary, lengths binary, wor
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The numbers in as few bytes each as the largest needs, compressed, behind their number and width."""
+    """The numbers in as few bytes each as the largest needs, behind their number and width; all first
+    bytes come first, then all second ones, which compresses better."""
     values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
     return np.array([len(values), values.itemsize], dtype=np.int64).tobytes() + pa.compress(
-        values.tobytes(), codec="zstd", asbytes=True)
+        planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     n, width = np.frombuffer(packed[:16], dtype=np.int64).tolist()
-    return np.frombuffer(pa.decompress(packed[16:], n * width, codec="zstd", asbytes=True), dtype=f"u{width}")
+    planes = np.frombuffer(pa.decompress(packed[16:], n * width, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(f"u{width}").reshape(n)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +61,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block() -> pa.RecordBatch:
         ids, out, lengths, words = (np.concatenate(x) for x in zip(*held))
         held.clear()
-        distinct, codes = np.unique(words, return_inverse=True)
+        distinct, codes, times = np.unique(words, return_inverse=True, return_counts=True)
+        # Frequent words get small numbers.
+        order = np.argsort(-times, kind="stable")
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        distinct, codes = distinct[order], rank[codes]
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().hex]), pa.array([len(codes)]), *(pa.array([x], pa.binary()) for x in (
                 ids.tobytes(), _pack(out), _pack(lengths), distinct.tobytes(), _pack(codes)))],
@@ -76,14 +84,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _keys(words: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(word keys, number of each token's word, pair keys, number of each token's pair)."""
-    distinct, codes = np.frombuffer(words, dtype=np.uint64), _unpack(codes)
+def _keys(words: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(words, order that sorts them, number of each token's word, pair keys, number of each token's pair)."""
+    distinct, codes = np.frombuffer(words, dtype=np.uint64), _unpack(codes).astype(np.int64)
     tokens = distinct[codes]
     before = np.concatenate([[END], tokens[:-1]])
     pairs, places = np.unique((mix64(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(1)) | PAIR,
                               return_inverse=True)
-    return distinct >> np.uint64(1), codes, pairs, places
+    return distinct, np.argsort(distinct), codes, pairs, places
 
 
 def _send(owners: int):
@@ -93,9 +101,9 @@ def _send(owners: int):
         for batch in batches:
             for block, held_out, lengths, words, codes in zip(*(c.to_pylist() for c in batch.columns)):
                 learned = np.repeat(_unpack(held_out) == 0, _unpack(lengths))
-                words, codes, pairs, places = _keys(words, codes)
-                keys = np.concatenate([words, pairs])
-                counts = np.concatenate([np.bincount(codes[learned], minlength=len(words)),
+                words, order, codes, pairs, places = _keys(words, codes)
+                keys = np.concatenate([words[order] >> np.uint64(1), pairs])
+                counts = np.concatenate([np.bincount(codes[learned], minlength=len(words))[order],
                                          np.bincount(places[learned], minlength=len(pairs))])
                 cuts = np.searchsorted(keys, np.array([k * span for k in range(owners)], dtype=np.uint64))
                 rows = []
@@ -127,6 +135,31 @@ def _total(owners: int):
     return total
 
 
+def _same_pairs(codes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """(a token of each distinct pair, number of each token's pair), by the numbers of the words."""
+    before = np.concatenate([[end], codes[:-1]])
+    _, first, places = np.unique(before << 32 | codes, return_index=True, return_inverse=True)
+    return first, places
+
+
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks with the totals of their words and pairs, ordered by word numbers, in place of the words."""
+    for batch in batches:
+        for i in range(len(batch)):
+            words, packed, answers = (batch.column(k)[i].as_py() for k in range(3))
+            answers.sort(key=lambda answer: answer["owner"])
+            totals = np.concatenate([_unpack(answer["totals"]).astype(np.int64) for answer in answers])
+            words, order, codes, _, places = _keys(words, packed)
+            of_words = np.empty(len(words), dtype=np.int64)
+            of_words[order] = totals[:len(words)]
+            end = int(np.flatnonzero(words == END)[0])
+            of_pairs = totals[len(words):][places[_same_pairs(codes, end)[0]]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([end]), *(pa.array([x], pa.binary()) for x in (packed, _pack(of_words), _pack(of_pairs))),
+                 *(batch.column(k).slice(i, 1) for k in (3, 4, 5))],
+                ["end", "codes", "words", "pairs", "ids", "held_out", "lengths"])
+
+
 class Counts(NamedTuple):
     """Corpus counts of a block's texts: per token its word and the word with the one before; per text
     its id, whether it is held out, and its number of tokens."""
@@ -140,12 +173,10 @@ class Counts(NamedTuple):
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
     for batch in batches:
-        for i in range(len(batch)):
-            ids, held_out, lengths, words, codes, answers = (batch.column(k)[i].as_py() for k in range(6))
-            words, codes, _, places = _keys(words, codes)
-            answers.sort(key=lambda answer: answer["owner"])
-            totals = np.concatenate([_unpack(answer["totals"]).astype(np.int64) for answer in answers])
-            yield Counts(totals[codes], totals[len(words):][places], np.frombuffer(ids, dtype=np.int64),
+        for end, *packed in zip(*(column.to_pylist() for column in batch.columns)):
+            codes, words, pairs = (_unpack(x).astype(np.int64) for x in packed[:3])
+            ids, held_out, lengths = packed[3:]
+            yield Counts(words[codes], pairs[_same_pairs(codes, end)[1]], np.frombuffer(ids, dtype=np.int64),
                          _unpack(held_out) > 0, _unpack(lengths).astype(np.int64))
 
 
@@ -209,8 +240,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         "lm-totals")
     # An owner answers a block once, so a block's answers are bounded like the block itself.
     known = answers.groupBy("block").agg(F.collect_list(F.struct("owner", "totals")).alias("answers"))
-    counted = stored(blocks.join(known, "block").select(
-        "ids", "held_out", "lengths", "words", "codes", "answers"), "lm-counts")
+    counted = stored(blocks.join(known, "block").select("words", "codes", "answers", "ids", "held_out", "lengths").mapInArrow(
+        _answered, "end long, codes binary, words binary, pairs binary, ids binary, held_out binary, lengths binary"),
+        "lm-counts")
     vocabulary = answers.agg(F.sum("known")).first()[0] or 0
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
