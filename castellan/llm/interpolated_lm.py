@@ -30,7 +30,9 @@ BLOCK_WORDS = 250_000
 OWNED_KEYS = 1_000_000
 # The end of a text is a word of its own and the context of the next text's first word.
 END = np.uint64(0x2545F4914F6CDD1D)
-PAIR = np.uint64(1 << 63)
+# A pair's hash has so many bits more than the number of tokens: about one pair in a million shares its hash
+# with another, however large the corpus is.
+SPARE_BITS = 20
 # Stands for a missing doc_id inside the blocks.
 NO_ID = -(1 << 63)
 STEPS = 2          # cells of the weights' histogram per factor of two
@@ -84,50 +86,48 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _keys(words: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _keys(words: bytes, codes: bytes, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(words, order that sorts them, number of each token's word, pair keys, number of each token's pair)."""
     distinct, codes = np.frombuffer(words, dtype=np.uint64), _unpack(codes).astype(np.int64)
     tokens = distinct[codes]
     before = np.concatenate([[END], tokens[:-1]])
-    pairs, places = np.unique((mix64(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(1)) | PAIR,
+    pairs, places = np.unique(mix64(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(64 - bits),
                               return_inverse=True)
     return distinct, np.argsort(distinct), codes, pairs, places
 
 
-def _send(owners: int):
-    span = (1 << 64) // owners + 1
-
+def _send(owners: int, bits: int):
+    """Messages to the owners of hash ranges: the first ``owners`` own words, as many others own pairs."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held_out, lengths, words, codes in zip(*(c.to_pylist() for c in batch.columns)):
                 learned = np.repeat(_unpack(held_out) == 0, _unpack(lengths))
-                words, order, codes, pairs, places = _keys(words, codes)
-                keys = np.concatenate([words[order] >> np.uint64(1), pairs])
-                counts = np.concatenate([np.bincount(codes[learned], minlength=len(words))[order],
-                                         np.bincount(places[learned], minlength=len(pairs))])
-                cuts = np.searchsorted(keys, np.array([k * span for k in range(owners)], dtype=np.uint64))
+                words, order, codes, pairs, places = _keys(words, codes, bits)
                 rows = []
-                for owner, (a, b) in enumerate(zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)])):
-                    if a < b:
-                        rows.append((block, owner, b - a, *golomb_encode(keys[a:b] - np.uint64(owner * span)),
-                                     _pack(counts[a:b])))
+                for first, keys, size, counts in (
+                        (0, words[order], 64, np.bincount(codes[learned], minlength=len(words))[order]),
+                        (owners, pairs, bits, np.bincount(places[learned], minlength=len(pairs)))):
+                    span = (1 << size) // owners + 1
+                    cuts = np.searchsorted(keys, np.array([k * span for k in range(owners)], dtype=np.uint64))
+                    for owner, (a, b) in enumerate(zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)])):
+                        if a < b:
+                            rows.append((block, first + owner, b - a,
+                                         *golomb_encode(keys[a:b] - np.uint64(owner * span)), _pack(counts[a:b])))
                 names = ["block", "owner", "n", "shift", "unary", "rest", "counts"]
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
     return send
 
 
 def _total(owners: int):
-    span = (1 << 64) // owners + 1
-
     def total(rows: pa.Table) -> pa.Table:
         """Corpus counts of all received keys, and how many of them are words seen in training."""
         keys = [golomb_decode(*row) for row in zip(*(rows[c].to_pylist() for c in ("n", "shift", "unary", "rest")))]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([_unpack(x.as_buffer().to_pybytes()) for x in rows["counts"]])
         totals = np.bincount(place, counts).astype(np.int64)
-        words = distinct + np.uint64(rows["owner"][0].as_py() * span) < PAIR
         known = np.zeros(len(rows), dtype=np.int64)
-        known[0] = (words & (totals > 0)).sum()
+        if rows["owner"][0].as_py() < owners:
+            known[0] = (totals > 0).sum()
         ends = np.cumsum([len(k) for k in keys])
         parts = [_pack(totals[place[end - len(k):end]]) for k, end in zip(keys, ends.tolist())]
         return pa.table({"block": rows["block"], "owner": rows["owner"], "known": known,
@@ -142,22 +142,24 @@ def _same_pairs(codes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return first, places
 
 
-def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answered(bits: int):
     """Blocks with the totals of their words and pairs, ordered by word numbers, in place of the words."""
-    for batch in batches:
-        for i in range(len(batch)):
-            words, packed, answers = (batch.column(k)[i].as_py() for k in range(3))
-            answers.sort(key=lambda answer: answer["owner"])
-            totals = np.concatenate([_unpack(answer["totals"]).astype(np.int64) for answer in answers])
-            words, order, codes, _, places = _keys(words, packed)
-            of_words = np.empty(len(words), dtype=np.int64)
-            of_words[order] = totals[:len(words)]
-            end = int(np.flatnonzero(words == END)[0])
-            of_pairs = totals[len(words):][places[_same_pairs(codes, end)[0]]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([end]), *(pa.array([x], pa.binary()) for x in (packed, _pack(of_words), _pack(of_pairs))),
-                 *(batch.column(k).slice(i, 1) for k in (3, 4, 5))],
-                ["end", "codes", "words", "pairs", "ids", "held_out", "lengths"])
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                words, packed, answers = (batch.column(k)[i].as_py() for k in range(3))
+                answers.sort(key=lambda answer: answer["owner"])
+                totals = np.concatenate([_unpack(answer["totals"]).astype(np.int64) for answer in answers])
+                words, order, codes, _, places = _keys(words, packed, bits)
+                of_words = np.empty(len(words), dtype=np.int64)
+                of_words[order] = totals[:len(words)]
+                end = int(np.flatnonzero(words == END)[0])
+                of_pairs = totals[len(words):][places[_same_pairs(codes, end)[0]]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([end]), *(pa.array([x], pa.binary()) for x in (packed, _pack(of_words), _pack(of_pairs))),
+                     *(batch.column(k).slice(i, 1) for k in (3, 4, 5))],
+                    ["end", "codes", "words", "pairs", "ids", "held_out", "lengths"])
+    return answered
 
 
 class Counts(NamedTuple):
@@ -233,15 +235,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = stored(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
                     .mapInArrow(_blocks, _BLOCK), "lm-blocks")
     n_all = blocks.agg(F.sum("n")).first()[0] or 0
-    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_all // OWNED_KEYS + 1)
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2, n_all // OWNED_KEYS) + 1
+    bits = min(64, n_all.bit_length() + SPARE_BITS)
     answers = stored(blocks.select("block", "held_out", "lengths", "words", "codes").mapInArrow(
-        _send(owners), "block string, owner long, n long, shift long, unary binary, rest binary, counts binary")
+        _send(owners, bits), "block string, owner long, n long, shift long, unary binary, rest binary, counts binary")
         .groupBy("owner").applyInArrow(_total(owners), "block string, owner long, known long, totals binary"),
         "lm-totals")
     # An owner answers a block once, so a block's answers are bounded like the block itself.
     known = answers.groupBy("block").agg(F.collect_list(F.struct("owner", "totals")).alias("answers"))
     counted = stored(blocks.join(known, "block").select("words", "codes", "answers", "ids", "held_out", "lengths").mapInArrow(
-        _answered, "end long, codes binary, words binary, pairs binary, ids binary, held_out binary, lengths binary"),
+        _answered(bits), "end long, codes binary, words binary, pairs binary, ids binary, held_out binary, lengths binary"),
         "lm-counts")
     vocabulary = answers.agg(F.sum("known")).first()[0] or 0
 
