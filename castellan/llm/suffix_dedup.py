@@ -53,7 +53,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray):
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for first, data, offsets in text_slices(batch.column(1)):
+        for first, data, offsets in text_slices(batch.column(1), 1 << 19):
             (key, row, _, _, _), _ = anchors(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), pa.array(ids[first + row]),
@@ -78,7 +78,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     with its text; the others are repeats already and go out without."""
     for batch in batches:
         ids, marks = batch.column(0).to_numpy(), batch.column(2)
-        for first, data, offsets in text_slices(batch.column(1)):
+        for first, data, offsets in text_slices(batch.column(1), 1 << 20):
             (key, row, place, start, end), sums = anchors(data, offsets)
             keep, common = np.zeros(len(key), dtype=bool), np.zeros(len(key), dtype=bool)
             bounds = np.searchsorted(row, np.arange(len(offsets)))
