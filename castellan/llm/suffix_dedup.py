@@ -8,7 +8,6 @@ by finding their common length with binary search over polynomial prefix hashes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
