@@ -1,13 +1,22 @@
-"""What the feed's loads cover: missing dates per shop and the versions of each key."""
+"""What the feed's loads cover: missing dates per shop, the versions of each key and what changed between them."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from castellan.functions import sale_records as sr
 from castellan.plans.sales import feed
+from castellan.session import scratch_dir, written
+from castellan.sources.keyed_zone import KeyedZone
 from castellan.sources.tables import tables
 
+SALE = [*sr.STRING_FIELDS, sr.PRICE_FIELD]
+CHANGES_SCHEMA = ("shop STRING, sale_date STRING, version INT, client STRING, purchase_date STRING, product STRING, "
+                  "price INT, change BIGINT")
+
 
 def feed_gaps(spark: SparkSession, source, start_date: str | None = None,
               end_date: str | None = None) -> DataFrame:
@@ -35,6 +44,15 @@ def feed_gaps(spark: SparkSession, source, start_date: str | None = None,
                     F.date_sub("following", 1).cast("string").alias("last_date"), missing.alias("days")))
 
 
+def _accepted_loads(loads: DataFrame, checked: DataFrame) -> DataFrame:
+    """The loads without an invalid record, numbered per key in the order they started."""
+    counted = checked.groupBy("run_id").agg(F.count("reason").alias("bad"))
+    order = Window.partitionBy(*feed.KEY).orderBy("started", "run_id")
+    return (loads.join(counted, "run_id", "left").where("coalesce(bad, 0) = 0")
+            .select(*feed.KEY, F.row_number().over(order).alias("version"), "run_id",
+                    F.col("records").alias("record_count")))
+
+
 def staging_key_history(spark: SparkSession, source) -> DataFrame:
     """Every accepted load of each (shop, sale_date), numbered in the order the runs started.
 
@@ -44,8 +62,38 @@ def staging_key_history(spark: SparkSession, source) -> DataFrame:
     pages = tables(spark, source).api_pages
     loads = feed.run_outcomes(pages).where("succeeded")
     checked = feed.checked_records(feed.raw_elements(pages, loads.select(*feed.KEY, "run_id", "end_page")))
-    counted = checked.groupBy("run_id").agg(F.count("reason").alias("bad"))
-    order = Window.partitionBy(*feed.KEY).orderBy("started", "run_id")
-    return (loads.join(counted, "run_id", "left").where("coalesce(bad, 0) = 0")
-            .select(*feed.KEY, F.row_number().over(order).alias("version"), "run_id",
-                    F.col("records").alias("record_count")))
+    return _accepted_loads(loads, checked)
+
+
+def load_changes(spark: SparkSession, source) -> DataFrame:
+    """How much more or less often each record occurs in an accepted load than in the key's load before it.
+
+    Versions are those of :func:`staging_key_history`; the first is compared with nothing. Each record counts
+    once for its own version and once against the next, so no two loads need to be joined.
+    """
+    pages = tables(spark, source).api_pages
+    loads = written(feed.run_outcomes(pages).where("succeeded"), "loads")
+    checked = feed.checked_records(feed.raw_elements(pages, loads.select(*feed.KEY, "run_id", "end_page")))
+    records = written(checked.select("run_id", "reason", *sr.typed_sale_columns_of(F.col("_v"))), "load-records")
+    following = F.lead("version").over(Window.partitionBy(*feed.KEY).orderBy("version"))
+    versions = _accepted_loads(loads, records).select(*feed.KEY, "run_id", "version", following.alias("following"))
+    moves = records.join(versions, "run_id").select(*feed.KEY, *SALE, F.inline(F.array(
+        F.struct("version", F.lit(1).alias("change")),
+        F.struct(F.col("following").alias("version"), F.lit(-1).alias("change")))))
+    return (moves.where("version is not null").groupBy(*feed.KEY, "version", *SALE)
+            .agg(F.sum("change").alias("change")).where("change != 0"))
+
+
+def sales_change_feed(spark: SparkSession, source, root: str | None = None) -> DataFrame:
+    """Append the changes of versions newer than those in the table below ``root``, and return the whole table.
+
+    Changes of one run become readable together, and rows already there stay as they are. This needs runs to
+    arrive in the order they started. The default root is a fresh folder below the checkpoint folder.
+    """
+    table = KeyedZone(spark, root or scratch_dir(spark, "sales-changes"), CHANGES_SCHEMA, ["batch"])
+    known = table.read().groupBy(*feed.KEY).agg(F.max("version").alias("known"))
+    changes = (load_changes(spark, source).join(known, feed.KEY, "left").where("version > coalesce(known, 0)")
+               .drop("known"))
+    batch = uuid.uuid4().hex
+    table.replace(changes.withColumn("batch", F.lit(batch)), spark.createDataFrame([(batch,)], "batch STRING"))
+    return table.read().drop("batch")

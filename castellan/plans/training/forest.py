@@ -108,6 +108,12 @@ def split(assembled: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataF
     return assembled.select(ROW_ID, in_test_set(assembled, test_size, seed).alias("is_test"))
 
 
+def fold_of(rows: DataFrame, k: int = 5, seed: int = 42) -> Column:
+    """The fold 1..k of a row of ``rows``; sizes differ by one at most and follow from the row ids and the seed."""
+    key = [F.xxhash64(F.lit(seed), F.lit("fold"), F.col(ROW_ID)), F.col(ROW_ID)]
+    return selection.tiles(rows, {"fold": key}, k)["fold"]
+
+
 # ---------------------------------------------------------------- fitting and scoring
 
 @dataclass
@@ -173,6 +179,35 @@ def top_features(report: ModelReport, n: int = TOP_N) -> list[str]:
     return [name for name, _ in ranked[:n]]
 
 
+def fit_full_and_top(rows: DataFrame, settings: ForestSettings) -> tuple[ModelReport, ModelReport]:
+    """Fit the forest on all features, and again on its most important ones."""
+    names = mf.feature_columns()
+    full = fit_and_score(rows, names, None, settings, "full_model")
+    chosen = top_features(full)
+    return full, fit_and_score(rows, chosen, [names.index(c) for c in chosen], settings, "top5_features_model")
+
+
+def cross_validate(assembled: DataFrame, settings: ForestSettings | None = None, k: int = 5,
+                   seed: int = 42) -> list[tuple[int, int, int, ModelReport]]:
+    """(fold, training rows, test rows, report) of both models for each fold, tested on it and trained on the others.
+
+    Each fold's features are chosen by its own full model, so no test row has a say in them.
+    """
+    if k < 2:
+        raise ValueError("k must be at least 2")
+    settings = settings or ForestSettings(seed=seed)
+    rows = (assembled.withColumn("fold", fold_of(assembled, k, seed))
+            .repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache())
+    try:
+        sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
+        if len(sizes) < k:
+            raise ValueError(f"{sum(sizes.values())} complete rows are too few for {k} folds")
+        return [(fold, sum(sizes.values()) - sizes[fold], sizes[fold], report) for fold in sorted(sizes)
+                for report in fit_full_and_top(rows.withColumn("is_test", F.col("fold") == fold), settings)]
+    finally:
+        rows.unpersist()
+
+
 @dataclass
 class TrainingRun:
     dropped_rows: int
@@ -188,23 +223,20 @@ def train(feature_table: DataFrame, settings: ForestSettings | None = None, test
           seed: int = 42, run_timestamp: datetime | None = None) -> TrainingRun:
     """Assemble, split, fit the full and the top-five forests, and score both."""
     settings = settings or ForestSettings(seed=seed)
-    names = mf.feature_columns()
     # The table feeds the dropped-row count, the split and both fits: build it once.
     feature_table = feature_table.persist()
-    assembled, dropped = assemble(feature_table, names)
+    assembled, dropped = assemble(feature_table)
     checkpoint_dir(feature_table.sparkSession)
     labelled = assembled.withColumn("is_test", in_test_set(assembled, test_size, seed))
     counts = {r["is_test"]: r["count"] for r in labelled.groupBy("is_test").count().collect()}
     rows = labelled.repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache()
     try:
-        full = fit_and_score(rows, names, None, settings, "full_model")
-        chosen = top_features(full)
-        top5 = fit_and_score(rows, chosen, [names.index(c) for c in chosen], settings, "top5_features_model")
+        full, top5 = fit_full_and_top(rows, settings)
     finally:
         rows.unpersist()
         feature_table.unpersist()
     stamp = run_timestamp or datetime.now().replace(microsecond=0)
-    return TrainingRun(dropped, sum(counts.values()), counts.get(True, 0), full, chosen, top5, stamp)
+    return TrainingRun(dropped, sum(counts.values()), counts.get(True, 0), full, top5.features, top5, stamp)
 
 
 # ---------------------------------------------------------------- run history

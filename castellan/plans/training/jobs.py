@@ -75,6 +75,14 @@ def fit_before_split_effect(spark: SparkSession, source) -> DataFrame:
     return spark.createDataFrame(out, "fitted_on STRING, train_accuracy DOUBLE, test_accuracy DOUBLE")
 
 
+def model_cross_validation(spark: SparkSession, source, k: int = 5, seed: int = 42) -> DataFrame:
+    """Test accuracy of the full and the top-five forest on each of k folds, as one split can favour either by chance."""
+    found = forest.cross_validate(assemble_features(spark, source), k=k, seed=seed)
+    return spark.createDataFrame(
+        [(fold, report.model_type, trained, tested, report.test_accuracy) for fold, trained, tested, report in found],
+        "fold INT, model_type STRING, train_rows BIGINT, test_rows BIGINT, test_accuracy DOUBLE")
+
+
 def score_measurements(spark: SparkSession, source, model_dir: str | None = None) -> DataFrame:
     """Train on all labelled rows, save the model with its species names, and score every complete row with it.
 

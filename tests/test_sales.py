@@ -229,6 +229,41 @@ def test_accepted_loads_of_a_key_are_numbered(spark):
     assert found == [("s", "2024-01-01", 1, 3, 2), ("s", "2024-01-01", 2, 7, 0)]
 
 
+def test_changes_between_loads(spark, scratch):
+    end = [2, 404, None]
+    first = [(3, "s", "2024-01-01", 1, 200, json.dumps([_rec(), _rec(), _rec(product="radio")])),
+             (3, "s", "2024-01-01", *end)]
+    later = [(5, "s", "2024-01-01", 1, 200, json.dumps([_rec(price="2")])), (5, "s", "2024-01-01", *end),  # rejected
+             (6, "s", "2024-01-01", 1, 200, json.dumps([_rec(product="radio"), _rec(), _rec()])),          # the same
+             (6, "s", "2024-01-01", *end),
+             (7, "s", "2024-01-01", 1, 200, json.dumps([_rec(), _rec(product="radio", price=99)])),
+             (7, "s", "2024-01-01", *end),
+             (8, "s", "2024-01-01", 1, 404, None)]
+
+    def changes(rows):
+        found = coverage.sales_change_feed(spark, _pages(spark, rows), scratch)
+        return sorted((r.version, r.product, r.price, r.change) for r in found.collect())
+
+    thing, price = _rec()["product"], _rec()["price"]
+    start = sorted([(1, thing, price, 2), (1, "radio", price, 1)])
+    assert changes(first) == start
+    whole = sorted(start + [(3, thing, price, -1), (3, "radio", price, -1), (3, "radio", 99, 1),
+                            (4, thing, price, -1), (4, "radio", 99, -1)])
+    assert changes(first + later) == whole
+    assert changes(first + later) == whole  # nothing new, nothing twice
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_changes_add_up_to_the_last_accepted_load(spark, scale):
+    folder = data_dir(scale)
+    key = [*feed.KEY, *sr.SALE_FIELDS]
+    summed = coverage.sales_change_feed(spark, folder).groupBy(*key).agg(F.sum("change").alias("n")).where("n != 0")
+    rejected = feed.staging_rejects(spark, folder).select(*feed.KEY)
+    staged = feed.raw_to_staging(spark, folder).groupBy(*key).agg(F.count("*").alias("n"))
+    # Where the latest load was rejected, nothing is staged, but the changes keep the load before it.
+    assert_same_rows(summed.join(rejected, feed.KEY, "left_anti").select(*key, "n"), staged.toPandas())
+
+
 def test_load_without_a_successful_run_is_empty(spark, scratch):
     world = _pages(spark, [(1, "s", "2024-01-01", 1, 500, None)])
     assert load.sales_range_load(spark, world, root=scratch).collect() == []

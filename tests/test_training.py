@@ -124,6 +124,25 @@ def test_features_fitted_on_training_rows(spark):
         whole.select("measurement_id", *same).collect(), key=str)
 
 
+def test_folds_cover_every_row_once(spark):
+    frame = spark.range(0, 1003).select(F.col("id").alias("measurement_id"))
+    folds = [dict(map(tuple, f.select("measurement_id", forest.fold_of(f)).collect())) for f in (frame, frame.repartition(7))]
+    assert folds[0] == folds[1] and len(folds[0]) == 1003
+    sizes = [list(folds[0].values()).count(fold) for fold in range(1, 6)]
+    assert sizes == [201, 201, 201, 200, 200]
+
+
+def test_every_fold_is_tested_with_both_models(spark):
+    assembled, _ = forest.assemble(mf.build_feature_table(_planted(spark, n=91)["measurements"]))
+    found = forest.cross_validate(assembled, forest.ForestSettings(num_trees=10), k=3)
+    assert [(fold, trained, tested, report.model_type) for fold, trained, tested, report in found] == [
+        (fold, 91 - size, size, model) for fold, size in ((1, 31), (2, 30), (3, 30))
+        for model in ("full_model", "top5_features_model")]
+    assert all(report.test_accuracy >= 0.8 for *_, report in found)
+    with pytest.raises(ValueError):
+        forest.cross_validate(assembled.limit(2), k=3)
+
+
 def test_saved_model_scores_labelled_and_other_rows(spark, scratch):
     frame = _planted(spark, n=150)["measurements"]
     named = frame.withColumn("species", F.when(F.col("measurement_id") % 10 == 0, None)
