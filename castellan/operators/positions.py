@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castellan.session import checkpoint_dir
+from castellan.session import checkpoint_dir, written
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -86,6 +86,8 @@ def rank_by(df: DataFrame, metric: str, descending: bool = True, nulls_first: bo
         sort = col.desc_nulls_first() if nulls_first else col.desc_nulls_last()
     else:
         sort = col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
+    # Read for the histogram and for the join, so whatever made the rows runs once.
+    df = written(df, "ranked-rows")
     hist = df.groupBy(metric).agg(F.count(F.lit(1)).alias("_w"))
     hist, _ = ordered_positions(hist, [sort], weight="_w", partitions=partitions)
     ranks = hist.select(F.col(metric).alias("_m"), (F.col("_pos") + 1).cast("bigint").alias(rank_col))
