@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from castellan.functions.features import label_code
 from castellan.operators import selection
-from castellan.session import checkpoint_dir
+from castellan.session import checkpoint_dir, written
 from castellan.plans.features import measurements as mf
 
 ROW_ID = mf.ROW_ID
@@ -196,6 +196,7 @@ def cross_validate(assembled: DataFrame, settings: ForestSettings | None = None,
     if k < 2:
         raise ValueError("k must be at least 2")
     settings = settings or ForestSettings(seed=seed)
+    assembled = written(assembled, "assembled")
     rows = (assembled.withColumn("fold", fold_of(assembled, k, seed))
             .repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache())
     try:
