@@ -6,28 +6,26 @@ exact test size that does not depend on partitioning, fit a 100-tree forest on a
 features, rank impurity importances, refit on the top five, and append the metrics
 and importances of the run to two history tables.
 
-Spark's MLlib forest is distributed: each tree level is one pass that aggregates
-split statistics per partition and merges them, so only statistics and the trees
-reach the driver. The training rows are cached once and shared by both fits.
+Trees are grown by :mod:`castellan.plans.training.trees` on all training rows. Only split statistics and
+the trees reach the driver. The rows are cut into bins and stored once for both fits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.functions.features import label_code
 from castellan.operators import selection
-from castellan.session import checkpoint_dir, written
+from castellan.session import written
 from castellan.plans.features import measurements as mf
+from castellan.plans.training import trees
 
 ROW_ID = mf.ROW_ID
 LABEL_CODE = "species_label_encoded"
@@ -36,33 +34,12 @@ TOP_N = 5
 
 @dataclass
 class ForestSettings:
-    """Forest settings: 100 trees, Gini, bootstrap rows, √p features per split and
-    trees as deep as MLlib allows (30 levels)."""
+    """Forest settings: 100 trees of at most 30 levels. Splits are chosen by Gini impurity among √p features
+    each, and every tree has its own bootstrap sample of all training rows."""
     num_trees: int = 100
     max_depth: int = 30
-    impurity: str = "gini"
-    feature_subset: str = "sqrt"
     seed: int = 42
     max_bins: int = 32
-    max_memory_mb: int = 512
-    # Deep trees: keep each row's node ids between levels instead of re-deriving them
-    # from the trees on every pass (checkpointed every 10 levels).
-    cache_node_ids: bool = True
-    checkpoint_interval: int = 10
-    # Rows are sampled per partition, so a fixed number of them, dealt by row id, gives the
-    # same forest whatever the size of the cluster.
-    partitions: int = 8
-    # Bound of the training rows that trees are grown on, chosen by a seeded hash of the row
-    # id: full-depth trees live on the driver. Accuracy always covers all rows.
-    fit_rows: int = 1_000_000
-
-    def classifier(self) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            featuresCol="vector", labelCol="label", numTrees=self.num_trees,
-            maxDepth=self.max_depth, impurity=self.impurity, bootstrap=True,
-            subsamplingRate=1.0, featureSubsetStrategy=self.feature_subset, seed=self.seed,
-            maxBins=self.max_bins, maxMemoryInMB=self.max_memory_mb, minInstancesPerNode=1,
-            cacheNodeIds=self.cache_node_ids, checkpointInterval=self.checkpoint_interval)
 
 
 # ---------------------------------------------------------------- assembling and splitting
@@ -125,52 +102,46 @@ class ModelReport:
     importances: list[float]
 
 
-def _vectors(rows: DataFrame, positions: list[int] | None) -> DataFrame:
-    values = F.col("features")
-    if positions is not None:
-        values = F.array(*[F.col("features")[i] for i in positions])
-    return rows.select(ROW_ID, "label", "is_test", array_to_vector(values).alias("vector"))
-
-
-def _fitting_rows(training: DataFrame, settings: ForestSettings) -> DataFrame:
-    chosen = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit("fit"), F.col(ROW_ID)), F.lit(max(1, training.count())))
-    return training.where(chosen < settings.fit_rows)
-
-
-def fit_classifier(labelled: DataFrame, settings: ForestSettings | None = None) -> PipelineModel:
+def fit_classifier(labelled: DataFrame, settings: ForestSettings | None = None) -> trees.Forest:
     """A forest over ``features`` that predicts ``species``, together with the names that it predicts.
 
     ``labelled`` comes from :func:`assemble` with the species kept, which must not be NULL.
     """
     settings = settings or ForestSettings()
     names = mf.class_levels(labelled)
-    code = label_code(mf.LABEL, names).cast("double")
-    rows = labelled.select(ROW_ID, code.alias("label"), array_to_vector("features").alias("vector"))
-    rows = rows.repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache()
-    try:
-        model = settings.classifier().fit(_fitting_rows(rows, settings))
-    finally:
-        rows.unpersist()
-    return PipelineModel([model, IndexToString(inputCol="prediction", outputCol="predicted_species", labels=names)])
+    rows = labelled.select("features", label_code(mf.LABEL, names).alias("label"), F.lit(False).alias("is_test"))
+    forest = trees.fit(binned(rows, settings), settings)
+    forest.names = tuple(names)
+    return forest
 
 
 def predict_species(assembled: DataFrame, model_dir: str) -> DataFrame:
     """row id, species and predicted_species of every row, by the model saved in ``model_dir``."""
-    scored = PipelineModel.load(model_dir).transform(assembled.withColumn("vector", array_to_vector("features")))
-    return scored.select(ROW_ID, mf.LABEL, "predicted_species")
+    model = trees.Forest.load(assembled.sparkSession, model_dir)
+
+    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.names[label] for label in model.predict(trees.binned(batch.column(2), model.cuts))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())],
+                                             [ROW_ID, mf.LABEL, "predicted_species"])
+
+    return assembled.select(ROW_ID, mf.LABEL, "features").mapInArrow(
+        predicted, f"{ROW_ID} bigint, {mf.LABEL} string, predicted_species string")
 
 
-def fit_and_score(rows: DataFrame, names: list[str], positions: list[int] | None,
+def binned(rows: DataFrame, settings: ForestSettings) -> trees.BinnedRows:
+    """Assembled rows with ``is_test``, ready for any number of fits."""
+    return trees.binned_rows(rows, len(mf.feature_columns()), settings.max_bins)
+
+
+def fit_and_score(rows: trees.BinnedRows, names: list[str], positions: list[int] | None,
                   settings: ForestSettings, model_type: str) -> ModelReport:
-    data = _vectors(rows, positions)
-    model = settings.classifier().fit(_fitting_rows(data.where(~F.col("is_test")), settings))
-    scored = model.transform(data).select("label", "prediction", "is_test")
-    correct = (F.col("label") == F.col("prediction")).cast("double")
-    acc = scored.groupBy("is_test").agg(F.avg(correct).alias("acc")).collect()
-    by_set = {r["is_test"]: float(r["acc"]) for r in acc}
-    importances = [float(v) for v in model.featureImportances.toArray()]
+    """Fit a forest on the training rows, by the features ``names`` at ``positions`` (default: all), and score both sets."""
+    model = trees.fit(rows, settings, positions)
+    by_set = trees.accuracies(rows, model)
+    importances = model.importances if positions is None else model.importances[positions]
     return ModelReport(model_type, by_set.get(False, float("nan")), by_set.get(True, float("nan")),
-                       names, importances)
+                       names, [float(v) for v in importances])
 
 
 def top_features(report: ModelReport, n: int = TOP_N) -> list[str]:
@@ -181,7 +152,7 @@ def top_features(report: ModelReport, n: int = TOP_N) -> list[str]:
 
 def fit_full_and_top(rows: DataFrame, settings: ForestSettings) -> tuple[ModelReport, ModelReport]:
     """Fit the forest on all features, and again on its most important ones."""
-    names = mf.feature_columns()
+    names, rows = mf.feature_columns(), binned(rows, settings)
     full = fit_and_score(rows, names, None, settings, "full_model")
     chosen = top_features(full)
     return full, fit_and_score(rows, chosen, [names.index(c) for c in chosen], settings, "top5_features_model")
@@ -197,16 +168,12 @@ def cross_validate(assembled: DataFrame, settings: ForestSettings | None = None,
         raise ValueError("k must be at least 2")
     settings = settings or ForestSettings(seed=seed)
     assembled = written(assembled, "assembled")
-    rows = (assembled.withColumn("fold", fold_of(assembled, k, seed))
-            .repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache())
-    try:
-        sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
-        if len(sizes) < k:
-            raise ValueError(f"{sum(sizes.values())} complete rows are too few for {k} folds")
-        return [(fold, sum(sizes.values()) - sizes[fold], sizes[fold], report) for fold in sorted(sizes)
-                for report in fit_full_and_top(rows.withColumn("is_test", F.col("fold") == fold), settings)]
-    finally:
-        rows.unpersist()
+    rows = assembled.withColumn("fold", fold_of(assembled, k, seed))
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
+    if len(sizes) < k:
+        raise ValueError(f"{sum(sizes.values())} complete rows are too few for {k} folds")
+    return [(fold, sum(sizes.values()) - sizes[fold], sizes[fold], report) for fold in sorted(sizes)
+            for report in fit_full_and_top(rows.withColumn("is_test", F.col("fold") == fold), settings)]
 
 
 @dataclass
@@ -222,20 +189,15 @@ class TrainingRun:
 
 def train(feature_table: DataFrame, settings: ForestSettings | None = None, test_size: float = 0.3,
           seed: int = 42, run_timestamp: datetime | None = None) -> TrainingRun:
-    """Assemble, split, fit the full and the top-five forests, and score both."""
+    """Assemble, split, fit the full and the top-five forests, and score both.
+
+    ``feature_table`` is read several times; pass a stored one if it takes long to compute.
+    """
     settings = settings or ForestSettings(seed=seed)
-    # The table feeds the dropped-row count, the split and both fits: build it once.
-    feature_table = feature_table.persist()
     assembled, dropped = assemble(feature_table)
-    checkpoint_dir(feature_table.sparkSession)
     labelled = assembled.withColumn("is_test", in_test_set(assembled, test_size, seed))
     counts = {r["is_test"]: r["count"] for r in labelled.groupBy("is_test").count().collect()}
-    rows = labelled.repartition(settings.partitions, ROW_ID).sortWithinPartitions(ROW_ID).cache()
-    try:
-        full, top5 = fit_full_and_top(rows, settings)
-    finally:
-        rows.unpersist()
-        feature_table.unpersist()
+    full, top5 = fit_full_and_top(labelled, settings)
     stamp = run_timestamp or datetime.now().replace(microsecond=0)
     return TrainingRun(dropped, sum(counts.values()), counts.get(True, 0), full, top5.features, top5, stamp)
 

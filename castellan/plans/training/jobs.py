@@ -21,12 +21,19 @@ _LOG = logging.getLogger(__name__)
 
 
 def _feature_table(spark: SparkSession, source) -> DataFrame:
-    return mf.build_feature_table(mf.measurement_staging_view(spark, source))
+    # Few bytes become many features, so all cores share the rows whatever the number of files.
+    staged = mf.measurement_staging_view(spark, source)
+    return mf.build_feature_table(staged.repartition(spark.sparkContext.defaultParallelism))
+
+
+def _stored_feature_table(spark: SparkSession, source) -> DataFrame:
+    """The feature table for jobs that read it several times."""
+    return written(_feature_table(spark, source), "feature-table")
 
 
 def training_run(spark: SparkSession, source, run_timestamp: datetime | None = None) -> forest.TrainingRun:
     """Build the features of ``source`` and train both forests on them."""
-    return forest.train(_feature_table(spark, source), run_timestamp=run_timestamp)
+    return forest.train(_stored_feature_table(spark, source), run_timestamp=run_timestamp)
 
 
 def assemble_features(spark: SparkSession, source) -> DataFrame:
@@ -48,7 +55,10 @@ def feature_table_fit_on_train(spark: SparkSession, source, test_size: float = 0
 
     ``is_test`` follows the split of :func:`train_test_split` and is NULL for rows that it leaves out.
     """
-    table = _feature_table(spark, source)
+    return _fit_on_train(_feature_table(spark, source), test_size, seed)
+
+
+def _fit_on_train(table: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     complete = F.forall(F.array(*[F.col(f).cast("double") for f in mf.feature_columns()]), lambda x: x.isNotNull())
     in_test = forest.in_test_set(table.where(complete), test_size, seed)
     rows = written(table.select(forest.ROW_ID, F.when(complete, in_test).alias("is_test"), *mf.MEASUREMENTS, mf.LABEL),
@@ -59,25 +69,24 @@ def feature_table_fit_on_train(spark: SparkSession, source, test_size: float = 0
 def fit_before_split_effect(spark: SparkSession, source) -> DataFrame:
     """Accuracy of the full forest with feature statistics of all rows and of training rows only."""
     names, settings, out = mf.feature_columns(), forest.ForestSettings(), []
-    split = train_test_split(spark, source)
+    whole = _stored_feature_table(spark, source)
+    split = forest.split(forest.assemble(whole)[0])
     # The rows of the split stay the same; only their features differ.
-    for fitted_on, table in (("all_rows", _feature_table(spark, source)),
-                             ("training_rows", feature_table_fit_on_train(spark, source).where("is_test is not null"))):
+    for fitted_on, table in (("all_rows", whole),
+                             ("training_rows", _fit_on_train(whole).where("is_test is not null").drop("is_test"))):
         values = F.array(*[F.col(f).cast("double") for f in names])
         rows = (table.select(forest.ROW_ID, F.col(forest.LABEL_CODE).cast("double").alias("label"), values.alias("features"))
                 .join(split, forest.ROW_ID))
-        rows = rows.repartition(settings.partitions, forest.ROW_ID).sortWithinPartitions(forest.ROW_ID).cache()
-        try:
-            report = forest.fit_and_score(rows, names, None, settings, fitted_on)
-        finally:
-            rows.unpersist()
+        report = forest.fit_and_score(forest.binned(rows, settings), names, None, settings, fitted_on)
         out.append((fitted_on, report.train_accuracy, report.test_accuracy))
     return spark.createDataFrame(out, "fitted_on STRING, train_accuracy DOUBLE, test_accuracy DOUBLE")
 
 
 def model_cross_validation(spark: SparkSession, source, k: int = 5, seed: int = 42) -> DataFrame:
     """Test accuracy of the full and the top-five forest on each of k folds, as one split can favour either by chance."""
-    found = forest.cross_validate(assemble_features(spark, source), k=k, seed=seed)
+    assembled, dropped = forest.assemble(_stored_feature_table(spark, source))
+    _LOG.warning("%d rows with a NULL feature left out", dropped)
+    found = forest.cross_validate(assembled, k=k, seed=seed)
     return spark.createDataFrame(
         [(fold, report.model_type, trained, tested, report.test_accuracy) for fold, trained, tested, report in found],
         "fold INT, model_type STRING, train_rows BIGINT, test_rows BIGINT, test_accuracy DOUBLE")
@@ -90,9 +99,9 @@ def score_measurements(spark: SparkSession, source, model_dir: str | None = None
     from there for scoring. Rows with a NULL feature are left out and their number is logged.
     """
     model_dir = model_dir or f"{scratch_dir(spark, 'scoring')}/model"
-    assembled, dropped = forest.assemble(_feature_table(spark, source), keep=(mf.LABEL,))
+    assembled, dropped = forest.assemble(_stored_feature_table(spark, source), keep=(mf.LABEL,))
     _LOG.warning("%d rows with a NULL feature left out", dropped)
-    forest.fit_classifier(assembled.where(F.col(mf.LABEL).isNotNull())).save(model_dir)
+    forest.fit_classifier(assembled.where(F.col(mf.LABEL).isNotNull())).save(spark, model_dir)
     return forest.predict_species(assembled, model_dir)
 
 
