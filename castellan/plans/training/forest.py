@@ -16,8 +16,10 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from multiprocessing.pool import ThreadPool
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from castellan.plans.training import trees
 ROW_ID = mf.ROW_ID
 LABEL_CODE = "species_label_encoded"
 TOP_N = 5
+FOLDS_AT_ONCE = 5
 
 
 @dataclass
@@ -172,8 +175,15 @@ def cross_validate(assembled: DataFrame, settings: ForestSettings | None = None,
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
     if len(sizes) < k:
         raise ValueError(f"{sum(sizes.values())} complete rows are too few for {k} folds")
-    return [(fold, sum(sizes.values()) - sizes[fold], sizes[fold], report) for fold in sorted(sizes)
-            for report in fit_full_and_top(rows.withColumn("is_test", F.col("fold") == fold), settings)]
+
+    @inheritable_thread_target(rows.sparkSession)
+    def reports(fold: int) -> tuple[ModelReport, ModelReport]:
+        return fit_full_and_top(rows.withColumn("is_test", F.col("fold") == fold), settings)
+
+    # Many steps of a fit are too short for all cores, so the folds share them.
+    with ThreadPool(min(k, FOLDS_AT_ONCE)) as pool:
+        found = zip(sorted(sizes), pool.map(reports, sorted(sizes)))
+        return [(fold, sum(sizes.values()) - sizes[fold], sizes[fold], report) for fold, both in found for report in both]
 
 
 @dataclass
