@@ -20,6 +20,8 @@ from castellan.sources.tables import tables
 PARTNERS = 5
 # Customers with more films than this are counted by sets of films.
 LONG_LIST = 500
+# Pairs of films of one customer that one task lists or counts.
+PAIRS_PER_TASK = 2_000_000
 
 
 def rented_films(spark: SparkSession, source) -> DataFrame:
@@ -37,9 +39,17 @@ def _best(df: DataFrame, k: int, group: str, *order: Column) -> DataFrame:
 
 
 def _pair_counts(rented: DataFrame) -> DataFrame:
-    """film_id, other_film_id and the customers who rented both, in both directions."""
-    pairs = (rented.join(rented.withColumnRenamed("film_id", "other_film_id"), "customer_id")
-             .where("film_id < other_film_id").groupBy("film_id", "other_film_id").agg(F.count("*").alias("customers")))
+    """film_id, other_film_id and the customers who rented both, in both directions.
+
+    Short lists make many pairs, so the number of tasks follows the pairs and not the size of ``rented``.
+    """
+    films = rented.groupBy("customer_id").agg(F.count("*").alias("n"))
+    n_pairs = films.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    tasks = max(rented.sparkSession.sparkContext.defaultParallelism, 1 + n_pairs // PAIRS_PER_TASK)
+    lists = rented.repartition(tasks, "customer_id")
+    pairs = (lists.join(lists.withColumnRenamed("film_id", "other_film_id"), "customer_id")
+             .where("film_id < other_film_id").repartition(tasks, "film_id", "other_film_id")
+             .groupBy("film_id", "other_film_id").agg(F.count("*").alias("customers")))
     return pairs.select(F.inline(F.array(
         F.struct("film_id", "other_film_id", "customers"),
         F.struct(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "customers"))))

@@ -65,3 +65,11 @@ def test_peak_of_touching_open_and_impossible_rentals(spark):
     assert got == {10: (2, 2, _day(4)), 11: (1, 0, None)}
     # Both open rentals begin together, so neither ends at the other's start.
     assert _peaks(spark, [(1, 3, _day(1), None), (2, 3, _day(1), None)])[11] == (1, 2, _day(1))
+
+
+def test_tasks_follow_the_pairs_of_films(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAIRS_PER_TASK", 100)
+    rented = spark.range(50).selectExpr("id AS customer_id", "explode(sequence(1L, 20L)) AS film_id")
+    pairs = recommendations._pair_counts(rented)
+    assert pairs.rdd.getNumPartitions() >= 50 * 190 // 100
+    assert {(r["customers"]) for r in pairs.collect()} == {50} and pairs.count() == 380
