@@ -27,6 +27,8 @@ DOMAIN = 1 << 22
 # So many random documents of a bucket meet those that nothing connects to them yet.
 ANCHORS = 3
 BLOCK = 1024
+# Bytes of text hashed at once; hashing takes many times as much memory.
+SLICE = 1 << 19
 # Shingles compared at once.
 STRETCH = 1 << 20
 
@@ -61,7 +63,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     windows = _shifted_ranks()
     for batch in batches:
         sizes, digests, bands = [], [], []
-        for _, data, offsets in text_slices(batch.column(1)):
+        for _, data, offsets in text_slices(batch.column(1), SLICE):
             for shingles in shingle_sets(data, offsets, WORDS_PER_SHINGLE):
                 sizes.append(len(shingles))
                 if len(shingles):
@@ -78,7 +80,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, offsets in text_slices(batch.column(1)):
+        for first, data, offsets in text_slices(batch.column(1), SLICE):
             sets = shingle_sets(data, offsets, WORDS_PER_SHINGLE)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary()),

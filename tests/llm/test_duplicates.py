@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -188,3 +189,14 @@ def test_missing_and_repeated_ids(spark):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in cut) == [
         (0, 0), (0, 0), (0, 0), (1, 0), (1, 0), (2, len(base)), (3, 0)]
     assert suffix_dedup.cut_repeated_substrings(docs).count() == 6
+
+
+def test_near_duplicates_hash_little_text_at_once():
+    texts = [" ".join(str(i * k) for i in range(8000)) for k in range(1, 61)]   # made up
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60)), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in circulant_minhash._sets(iter([batch]))) == 60
+        assert tracemalloc.get_traced_memory()[1] < 30 << 20
+    finally:
+        tracemalloc.stop()
