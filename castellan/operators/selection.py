@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +26,12 @@ FEW_ROWS = 100_000
 
 
 class Stretch(NamedTuple):
-    """Rows whose first key parts are ``same`` and whose next part lies between ``low`` and ``high``."""
+    """Rows of one order whose first key parts are ``same``. No key part is below ``low`` or above ``high``."""
 
     name: str
     same: tuple
-    low: float
-    high: float
+    low: tuple
+    high: tuple
     rows: int
 
 
@@ -42,10 +43,14 @@ def nulls_last(value: Column) -> list[Column]:
 
 
 def at_or_after(parts: Sequence[Column], key: Sequence) -> Column:
-    """Whether a row with these key parts comes at or after ``key``."""
-    *first, last = zip(parts, key)
-    return reduce(lambda later, part: (part[0] > part[1]) | ((part[0] == part[1]) & later),
-                  reversed(first), last[0] >= last[1])
+    """Whether a row with these key parts comes at or after ``key``.
+
+    The parts are compared as one value: spelled out part by part, a handful of keys already makes
+    an expression that runs many times slower.
+    """
+    kinds = ["bigint" if isinstance(value, int) else "double" for value in key]
+    return (F.struct(*[part.cast(kind).alias(f"part{i}") for i, (part, kind) in enumerate(zip(parts, kinds))])
+            >= F.struct(*[F.lit(value).cast(kind).alias(f"part{i}") for i, (value, kind) in enumerate(zip(key, kinds))]))
 
 
 def _range_of(part: Column, low, high) -> Column:
@@ -61,7 +66,7 @@ def keys_at(df: DataFrame, orders: Mapping[str, Sequence[Column]],
             places: Callable[[int], Sequence[int]], few_rows: int = FEW_ROWS) -> dict[str, list[tuple]]:
     """For every named order the keys of the rows at ``places(number of rows)``, counted from 0.
 
-    An order is a list of numeric key parts without NULLs, the same number and types for all names. Rows of
+    An order is a list of whole or floating-point key parts without NULLs, the same number and types for all names. Rows of
     equal keys are taken as equal; end the keys with an id to tell them apart.
     """
     width = len(next(iter(orders.values())))
@@ -70,44 +75,33 @@ def keys_at(df: DataFrame, orders: Mapping[str, Sequence[Column]],
     def counted(rows: DataFrame, *by: str) -> list:
         return rows.groupBy(*by).agg(F.count("*").alias("rows"), *bounds).collect()
 
-    def keyed(which: Mapping[str, Callable[[Sequence[Column]], Column]]) -> DataFrame:
-        """One row per name and row of the table: what ``which`` says about it, unless NULL, and its key."""
-        found = [F.struct(F.lit(name).alias("name"), which[name](parts).alias("mark"),
-                          *(p.alias(f"part{i}") for i, p in enumerate(parts)))
-                 for name, parts in orders.items() if name in which]
-        return df.select(F.explode(F.array(*found)).alias("key")).select("key.*").where("mark is not null")
+    # Each key is compared as one value. Conditions on its single parts grow with the places looked for, and
+    # soon run many times slower than the rest.
+    names, parts = list(orders), [F.col(f"key.part{i}").alias(f"part{i}") for i in range(width)]
+    keys = df.select(F.explode(F.array(*[
+        F.struct(F.lit(order).alias("order"), *(p.alias(f"part{i}") for i, p in enumerate(orders[name])))
+        for order, name in enumerate(names)])).alias("key"))
+    key_type = keys.schema["key"].dataType
 
     def narrowed(name: str, row) -> Stretch:
-        same = []
-        while len(same) < width and row[f"min{len(same)}"] == row[f"max{len(same)}"]:
-            same.append(row[f"min{len(same)}"])
-        ends = (row[f"min{len(same)}"], row[f"max{len(same)}"]) if len(same) < width else (0, 0)
-        return Stretch(name, tuple(same), *ends, row["rows"])
+        low, high = (tuple(row[f"{end}{i}"] for i in range(width)) for end in ("min", "max"))
+        return Stretch(name, tuple(a for a, _ in takewhile(lambda ends: ends[0] == ends[1], zip(low, high))), low, high, row["rows"])
 
     results, open_places = {name: {} for name in orders}, {}
     wanted = dict.fromkeys(orders, ())
-    for row in counted(keyed({name: lambda parts: F.lit(0) for name in orders}), "name"):
-        wanted[row["name"]] = places(row["rows"])
-        stretch = narrowed(row["name"], row)
-        open_places[stretch] = [(place, place) for place in wanted[row["name"]]]
-
-    def marks(mark: Callable[[int, Stretch, Column | None], Column]) -> dict:
-        """Per name, the mark of the open stretch that a row lies in."""
-        def of(name):
-            def chosen(parts):
-                cases = None
-                for number, stretch in enumerate(open_places):
-                    if stretch.name != name:
-                        continue
-                    inside = [part == value for part, value in zip(parts, stretch.same)]
-                    part = parts[len(stretch.same)] if len(stretch.same) < width else None
-                    if part is not None:
-                        inside.append(part.between(stretch.low, stretch.high))
-                    case = reduce(lambda a, b: a & b, inside), mark(number, stretch, part)
-                    cases = F.when(*case) if cases is None else cases.when(*case)
-                return cases
-            return chosen
-        return {name: of(name) for name in orders if any(s.name == name for s in open_places)}
+    for row in counted(keys.select("key.order", *parts), "order"):
+        name = names[row["order"]]
+        wanted[name] = places(row["rows"])
+        open_places[narrowed(name, row)] = [(place, place) for place in wanted[name]]
+
+    def marked(mark: Callable[[int, Stretch], Column]) -> DataFrame:
+        """The keys with the mark of the open stretch that they lie in, NULL outside of them."""
+        cases = F
+        for number, stretch in enumerate(open_places):
+            low, high = (F.struct(*map(F.lit, (names.index(stretch.name), *end))).cast(key_type)
+                         for end in (stretch.low, stretch.high))
+            cases = cases.when(F.col("key").between(low, high), mark(number, stretch))
+        return keys.select(cases.alias("mark"), *parts)
 
     while True:
         for stretch in [s for s, own in open_places.items() if len(s.same) == width or not own]:
@@ -117,7 +111,7 @@ def keys_at(df: DataFrame, orders: Mapping[str, Sequence[Column]],
             break
         if sum(stretch.rows for stretch in open_places) <= few_rows:
             left = {number: [] for number in range(len(open_places))}
-            for _, number, *key in keyed(marks(lambda number, *_: F.lit(number))).collect():
+            for number, *key in marked(lambda number, _: F.lit(number)).where("mark is not null").collect():
                 left[number].append(tuple(key))
             for number, (stretch, own) in enumerate(open_places.items()):
                 left[number].sort()
@@ -126,10 +120,11 @@ def keys_at(df: DataFrame, orders: Mapping[str, Sequence[Column]],
             break
         # Marks of different stretches lie far enough apart for all their ranges.
         step = 4 * _RANGES
-        rows = keyed(marks(lambda number, s, part: number * step + _range_of(part, s.low, s.high)))
+        rows = marked(lambda number, s: number * step + _range_of(
+            F.col(f"key.part{len(s.same)}"), s.low[len(s.same)], s.high[len(s.same)]))
         stretches, following = list(open_places.items()), {}
         passed = [0] * len(stretches)
-        for row in sorted(counted(rows, "name", "mark"), key=lambda r: r["mark"]):
+        for row in sorted((r for r in counted(rows, "mark") if r["mark"] is not None), key=lambda r: r["mark"]):
             number = row["mark"] // step
             stretch, own = stretches[number]
             inside = [(place, rest - passed[number]) for place, rest in own

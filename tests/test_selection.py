@@ -53,3 +53,11 @@ def test_large_whole_numbers(spark):
     places = [0, 1, 150, 300, 301]
     assert selection.keys_at(df, {"id": [F.col("id")]}, lambda n: places, 0)["id"] == [
         (sorted(values)[p],) for p in places]
+
+
+def test_conditions_stay_short(spark):
+    """Each wanted place adds one comparison of whole keys; conditions on every part of them ran many times slower."""
+    df = table(spark, CASES["spread"])
+    tile = selection.tiles(df, {"v": [*selection.nulls_last(F.col("v")), F.col("id")]}, 5)["v"]
+    plan = df.select(tile)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("isnan(") <= 16
