@@ -79,7 +79,9 @@ def in_test_set(rows: DataFrame, test_size: float = 0.3, seed: int = 42) -> Colu
         n_test = math.ceil(test_size * n - 1e-9)
         return [n_test] if n_test < n else []
 
-    found = selection.keys_at(rows, {"split": key}, first_training_row)["split"]
+    # The ids are read several times, and finding out which rows have all features takes longer than storing them.
+    ids = written(rows.select(ROW_ID), "row-ids")
+    found = selection.keys_at(ids, {"split": key}, first_training_row)["split"]
     return ~selection.at_or_after(key, found[0]) if found else F.lit(True)
 
 
