@@ -153,25 +153,34 @@ def _places(value: np.ndarray, child: np.ndarray, bins: np.ndarray) -> np.ndarra
     return at
 
 
+def _cell_order(node: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Places of the rows by node and bin. Numbers of 16 bits are sorted without comparing them."""
+    order = np.argsort(bins.astype(np.uint16), kind="stable")
+    for shift in range(0, int(node.max(initial=0)).bit_length(), 16):
+        order = order[np.argsort((node[order] >> shift).astype(np.uint16), kind="stable")]
+    return order
+
+
 def best_cuts(node: np.ndarray, bins: np.ndarray, label: np.ndarray, weight: np.ndarray, nodes: int,
               classes: int) -> tuple[np.ndarray, np.ndarray]:
     """For each node the best bin to end the left side with, and its purity: the sum over both sides
     of squared class counts by size. Nodes whose rows share one bin have purity 0."""
-    order = np.argsort((node << _BIN_BITS) | bins, kind="stable")
+    order = _cell_order(node, bins)
     cell = ((node << _BIN_BITS) | bins)[order]
-    counts = np.zeros((len(cell), classes))
-    counts[np.arange(len(cell)), label[order]] = weight[order]
-    cells = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
-    left = np.cumsum(np.add.reduceat(counts, cells), axis=0)
+    new = np.r_[True, cell[1:] != cell[:-1]]
+    cells = np.flatnonzero(new)
+    counts = np.bincount((np.cumsum(new) - 1) * classes + label[order], weight[order], len(cells) * classes)
+    left = np.cumsum(counts.reshape(-1, classes), axis=0)
     owner = cell[cells] >> _BIN_BITS
     starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     sizes = np.diff(np.r_[starts, len(owner)])
     ends = np.repeat(left[starts + sizes - 1], sizes, axis=0)
     before = np.vstack([np.zeros((1, classes)), left])[np.repeat(starts, sizes)]
     left, right = left - before, ends - left
-    rest = right.sum(axis=1)
-    purity = np.where(rest > 0, (left ** 2).sum(axis=1) / left.sum(axis=1)
-                      + (right ** 2).sum(axis=1) / np.maximum(rest, 1), 0.0)
+    each = np.ones(classes)
+    rest = right @ each
+    purity = np.where(rest > 0, np.einsum("ij,ij->i", left, left) / (left @ each)
+                      + np.einsum("ij,ij->i", right, right) / np.maximum(rest, 1), 0.0)
     best = np.maximum.reduceat(purity, starts)
     first = np.flatnonzero(purity == np.repeat(best, sizes))
     found, at = np.unique(owner[first], return_index=True)
@@ -188,6 +197,8 @@ def grow(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, features: np.n
          classes: int, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(value, child, importances) of the tree over these rows, all nodes of one level at a time."""
     values, children, importances = [], [], np.zeros(bins.shape[1])
+    # Rows stay in place; ``start`` tells where the bins of those in open nodes begin.
+    flat, start = np.ascontiguousarray(bins).ravel(), np.arange(len(bins)) * bins.shape[1]
     node, nodes, placed = np.zeros(len(bins), np.int64), 1, 1
     while nodes:
         counts = np.bincount(node * classes + label, weight, nodes * classes).reshape(nodes, classes)
@@ -195,13 +206,12 @@ def grow(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, features: np.n
         value, child = -1 - counts.argmax(axis=1), np.zeros(nodes, np.int64)
         mixed = (counts > 0).sum(axis=1) > 1 if depth > 0 else np.zeros(nodes, bool)
         kept = mixed[node]
-        bins, label, weight, node = bins[kept], label[kept], weight[kept], node[kept]
+        start, label, weight, node = start[kept], label[kept], weight[kept], node[kept]
         best, feature, cut = own * (1 + 1e-12), np.full(nodes, -1), np.zeros(nodes, np.int64)
         if len(node):
             chosen = features[np.argsort(rng.random((nodes, len(features))), axis=1)[:, :tried]]
-            rows = np.arange(len(node))
             for column in chosen.T:
-                purity, end = best_cuts(node, bins[rows, column[node]].astype(np.int64), label, weight, nodes, classes)
+                purity, end = best_cuts(node, flat[start + column[node]].astype(np.int64), label, weight, nodes, classes)
                 better = purity > best
                 best, cut = np.where(better, purity, best), np.where(better, end, cut)
                 feature = np.where(better, column, feature)
@@ -214,8 +224,8 @@ def grow(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, features: np.n
         values.append(value)
         children.append(child)
         kept = following[node] >= 0
-        bins, label, weight, node = bins[kept], label[kept], weight[kept], node[kept]
-        node = following[node] + (bins[np.arange(len(node)), feature[node]] > cut[node])
+        start, label, weight, node = start[kept], label[kept], weight[kept], node[kept]
+        node = following[node] + (flat[start + feature[node]] > cut[node])
         nodes, depth = 2 * len(split), depth - 1
         placed += nodes
     return np.concatenate(values).astype(np.int32), np.concatenate(children).astype(np.int32), importances
