@@ -86,8 +86,21 @@ def binned(features: pa.Array, cuts: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(own, values[:, i]) for i, own in enumerate(cuts)], axis=1).astype(np.uint8)
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Rows of bins from binary values of ``width`` bytes each."""
+    if isinstance(column, pa.ChunkedArray):
+        return np.concatenate([_matrix(chunk, width) for chunk in column.chunks] or [np.zeros((0, width), np.uint8)])
+    if not len(column):
+        return np.zeros((0, width), np.uint8)
+    _, ends, data = column.buffers()
+    start = np.frombuffer(ends, np.int32)[column.offset]
+    return np.frombuffer(data, np.uint8, len(column) * width, start).reshape(-1, width)
+
+
+def _binary(bins: np.ndarray) -> pa.Array:
+    """The reverse of :func:`_matrix`."""
+    ends = np.arange(len(bins) + 1, dtype=np.int32) * bins.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(bins), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(bins))])
 
 
 def binned_rows(rows: DataFrame, width: int, max_bins: int) -> BinnedRows:
@@ -96,7 +109,7 @@ def binned_rows(rows: DataFrame, width: int, max_bins: int) -> BinnedRows:
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = pa.array([row.tobytes() for row in binned(batch.column(0), cuts)], pa.binary())
+            bins = _binary(binned(batch.column(0), cuts))
             yield pa.RecordBatch.from_arrays([bins, batch.column(1), batch.column(2)], ["bins", "label", "is_test"])
 
     groups = written(rows.select("features", F.col("label").cast("int"), "is_test")
