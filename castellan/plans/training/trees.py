@@ -103,6 +103,13 @@ def _binary(bins: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bins), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(bins))])
 
 
+def _combined(bins: np.ndarray, weight: np.ndarray, *also: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows that are alike in their bins and in ``also``, once each with the sum of their weights."""
+    whole = np.ascontiguousarray(np.column_stack([bins, *(a.astype("<i4").view(np.uint8).reshape(-1, 4) for a in also)]))
+    _, first, group = np.unique(whole.view(f"V{whole.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    return bins[first], np.bincount(group, weight, len(first)).astype(np.int64), *(a[first] for a in also)
+
+
 def binned_rows(rows: DataFrame, width: int, max_bins: int) -> BinnedRows:
     """``features``, ``label`` and ``is_test`` with each feature in bins of the training rows; stored."""
     cuts = cut_points(rows.where("not is_test"), width, max_bins)
@@ -288,6 +295,8 @@ def fit(rows: BinnedRows, settings, features: list[int] | None = None, rows_per_
 
     arrays = [(np.array(value), np.array(child)) for value, child in tops]
     depths = {key: depth for key, (_, depth) in waiting.items()}
+    # Rows that differ in other features only are alike to these trees.
+    combined = _combined if len(usable) < width else lambda *columns: columns
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,15 +304,18 @@ def fit(rows: BinnedRows, settings, features: list[int] | None = None, rows_per_
             for tree, (value, child) in enumerate(arrays):
                 weight = drawn(ids, copies, tree, seed)
                 rows = np.flatnonzero(weight)
+                places = _places(value, child, bins[rows]).astype(np.int32)
+                own, weight, places, labels = combined(bins[np.ix_(rows, usable)], weight[rows], places, label[rows])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), tree, np.int32)), pa.array(_places(value, child, bins[rows]).astype(np.int32)),
-                     batch.column(0).take(pa.array(rows)), pa.array(label[rows]), pa.array(weight[rows])],
-                    ["tree", "node", "bins", "label", "weight"])
+                    [pa.array(np.full(len(own), tree, np.int32)), pa.array(places), _binary(own), pa.array(labels),
+                     pa.array(weight)], ["tree", "node", "bins", "label", "weight"])
 
     def grown(key: tuple, rows: pa.Table) -> pa.Table:
         tree, node = (k.as_py() for k in key)
-        bins = _matrix(rows.column("bins"), width)
-        label, weight = (rows.column(c).to_numpy().astype(np.int64) for c in ("label", "weight"))
+        bins = np.zeros((len(rows), width), np.uint8)
+        bins[:, usable] = _matrix(rows.column("bins"), len(usable))
+        bins, weight, label = combined(bins, rows.column("weight").to_numpy(), rows.column("label").to_numpy())
+        label = label.astype(np.int64)
         value, child, gains = grow(bins, label, weight, usable, tried, classes, settings.max_depth - depths[tree, node],
                                    np.random.default_rng((seed, tree, node)))
         return pa.table({"tree": pa.array([tree], pa.int32()), "node": pa.array([node], pa.int32()),

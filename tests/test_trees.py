@@ -42,3 +42,12 @@ def test_saved_forest_is_the_same(spark, chequered, scratch):
     bins = np.random.default_rng(5).integers(0, 32, (500, 3)).astype(np.uint8)
     assert (trees.Forest.load(spark, f"{scratch}/forest").predict(bins) == forest.predict(bins)).all()
     assert forest.importances[2] == 0
+
+
+def test_rows_alike_in_the_used_features_are_sent_once():
+    """A forest on few features doesn't tell rows apart that differ in the others only."""
+    bins = np.random.default_rng(1).integers(0, 3, (5000, 2)).astype(np.uint8)
+    weight, label = np.arange(5000) % 4 + 1, bins[:, 0].astype(np.int32)
+    own, total, labels = trees._combined(bins, weight, label)
+    assert len(own) == 9 and total.sum() == weight.sum() and (labels == own[:, 0]).all()
+    assert all(t == weight[(bins == b).all(axis=1)].sum() for b, t in zip(own, total))
