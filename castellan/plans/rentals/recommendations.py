@@ -38,14 +38,16 @@ def _best(df: DataFrame, k: int, group: str, *order: Column) -> DataFrame:
     return df.withColumn("rnk", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("rnk") <= k)
 
 
-def _pair_counts(rented: DataFrame) -> DataFrame:
-    """film_id, other_film_id and the customers who rented both, in both directions.
-
-    Short lists make many pairs, so the number of tasks follows the pairs and not the size of ``rented``.
-    """
+def _tasks(rented: DataFrame) -> int:
+    """Short lists make many pairs, so the number of tasks follows the pairs and not the size of ``rented``."""
     films = rented.groupBy("customer_id").agg(F.count("*").alias("n"))
     n_pairs = films.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
-    tasks = max(rented.sparkSession.sparkContext.defaultParallelism, 1 + n_pairs // PAIRS_PER_TASK)
+    return max(rented.sparkSession.sparkContext.defaultParallelism, 1 + n_pairs // PAIRS_PER_TASK)
+
+
+def _pair_counts(rented: DataFrame, tasks: int | None = None) -> DataFrame:
+    """film_id, other_film_id and the customers who rented both, in both directions."""
+    tasks = tasks or _tasks(rented)
     lists = rented.repartition(tasks, "customer_id")
     pairs = (lists.join(lists.withColumnRenamed("film_id", "other_film_id"), "customer_id")
              .where("film_id < other_film_id").repartition(tasks, "film_id", "other_film_id")
@@ -88,11 +90,14 @@ def common_partners(rented: DataFrame, k: int = PARTNERS, long_list: int = LONG_
     long_lists = (rented.groupBy("customer_id").agg(F.count("*").alias("films")).where(F.col("films") > long_list)
                   .select("customer_id"))
     many = written(rented.join(long_lists, "customer_id", "left_semi"), "long-lists")
-    if many.isEmpty():
-        pairs = _pair_counts(rented)
-    else:
-        pairs = _with_long_lists(_pair_counts(rented.join(long_lists, "customer_id", "left_anti")), many, k)
-    return _best(pairs, k, "film_id", F.desc("customers"), F.col("other_film_id")).select(
+    short = rented if many.isEmpty() else rented.join(long_lists, "customer_id", "left_anti")
+    tasks = _tasks(short)
+    pairs = _pair_counts(short, tasks)
+    if short is not rented:
+        pairs = _with_long_lists(pairs, many, k)
+    # The more films there are, the fewer partners of one film meet in a task that counts pairs, and the more
+    # rows are left to rank.
+    return _best(pairs.repartition(tasks, "film_id"), k, "film_id", F.desc("customers"), F.col("other_film_id")).select(
         "film_id", "rnk", "other_film_id", "customers")
 
 

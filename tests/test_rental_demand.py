@@ -40,6 +40,13 @@ def test_one_customer_with_every_film(spark):
     assert got[40] == {1: (50, 2), 2: (0, 1)} and got[50] == {1: (40, 2), 2: (0, 1)}
 
 
+def test_ranking_gets_more_tasks_with_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAIRS_PER_TASK", 10)
+    rented = spark.createDataFrame([(customer, film) for customer in range(8) for film in range(15)],
+                                   "customer_id long, film_id long")
+    assert recommendations.common_partners(rented).rdd.getNumPartitions() == 1 + 8 * 15 * 14 // 2 // 10
+
+
 def _day(day, hour=0):
     return datetime(2024, 1, day, hour)
 
