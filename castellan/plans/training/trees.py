@@ -24,6 +24,8 @@ ROWS_PER_TASK = 400_000
 # Counts of a Poisson distribution that are told apart, and its largest mean; larger means are drawn in parts.
 _COUNTS, _MEAN = 256, 64
 _BIN_BITS = 6
+# Places of a full table of counts, for each row, up to which it is faster than sorting the rows.
+CELLS_PER_ROW = 4
 # Nodes whose counts a task keeps before it passes them on.
 _NODES_HELD = 4096
 
@@ -181,17 +183,32 @@ def _cell_order(node: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return order
 
 
+def _cells(node: np.ndarray, bins: np.ndarray, label: np.ndarray, weight: np.ndarray, nodes: int,
+           classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bins that each node has rows in, in order, and their class counts.
+
+    Rows are sorted only when there are so many nodes that most places of a full table of counts would be empty.
+    """
+    cell = (node << _BIN_BITS) | bins
+    if nodes << _BIN_BITS <= CELLS_PER_ROW * len(cell):
+        counts = np.bincount(cell * classes + label, weight, (nodes << _BIN_BITS) * classes).reshape(-1, classes)
+        filled = np.flatnonzero(counts @ np.ones(classes))
+        return filled, counts[filled]
+    order = _cell_order(node, bins)
+    cell = cell[order]
+    new = np.r_[True, cell[1:] != cell[:-1]]
+    filled = cell[new]
+    counts = np.bincount((np.cumsum(new) - 1) * classes + label[order], weight[order], len(filled) * classes)
+    return filled, counts.reshape(-1, classes)
+
+
 def best_cuts(node: np.ndarray, bins: np.ndarray, label: np.ndarray, weight: np.ndarray, nodes: int,
               classes: int) -> tuple[np.ndarray, np.ndarray]:
     """For each node the best bin to end the left side with, and its purity: the sum over both sides
     of squared class counts by size. Nodes whose rows share one bin have purity 0."""
-    order = _cell_order(node, bins)
-    cell = ((node << _BIN_BITS) | bins)[order]
-    new = np.r_[True, cell[1:] != cell[:-1]]
-    cells = np.flatnonzero(new)
-    counts = np.bincount((np.cumsum(new) - 1) * classes + label[order], weight[order], len(cells) * classes)
-    left = np.cumsum(counts.reshape(-1, classes), axis=0)
-    owner = cell[cells] >> _BIN_BITS
+    cell, counts = _cells(node, bins, label, weight, nodes, classes)
+    left = np.cumsum(counts, axis=0)
+    owner = cell >> _BIN_BITS
     starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     sizes = np.diff(np.r_[starts, len(owner)])
     ends = np.repeat(left[starts + sizes - 1], sizes, axis=0)
@@ -205,7 +222,7 @@ def best_cuts(node: np.ndarray, bins: np.ndarray, label: np.ndarray, weight: np.
     first = np.flatnonzero(purity == np.repeat(best, sizes))
     found, at = np.unique(owner[first], return_index=True)
     result, cut = np.zeros(nodes), np.zeros(nodes, np.int64)
-    result[found], cut[found] = best, cell[cells][first[at]] & (1 << _BIN_BITS) - 1
+    result[found], cut[found] = best, cell[first[at]] & (1 << _BIN_BITS) - 1
     return result, cut
 
 

@@ -51,3 +51,15 @@ def test_rows_alike_in_the_used_features_are_sent_once():
     own, total, labels = trees._combined(bins, weight, label)
     assert len(own) == 9 and total.sum() == weight.sum() and (labels == own[:, 0]).all()
     assert all(t == weight[(bins == b).all(axis=1)].sum() for b, t in zip(own, total))
+
+
+def test_trees_are_the_same_with_and_without_sorting(monkeypatch):
+    """Rows of few nodes are counted in a full table, which must give what sorting them gives."""
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, 32, (3000, 6)).astype(np.uint8)
+    label, weight = (bins[:, 0] // 9 + rng.integers(0, 2, 3000)).astype(np.int64), rng.integers(1, 5, 3000)
+    grown = []
+    for places in (0, 4, 10 ** 6):
+        monkeypatch.setattr(trees, "CELLS_PER_ROW", places)
+        grown.append(trees.grow(bins, label, weight, np.arange(6), 3, 5, 30, np.random.default_rng(3)))
+    assert all((a == b).all() for other in grown[1:] for a, b in zip(grown[0], other))
