@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 import pyarrow as pa
@@ -47,6 +48,11 @@ class ForestSettings:
 
 # ---------------------------------------------------------------- assembling and splitting
 
+def complete(features: list[str]) -> Column:
+    """Whether a row has all of these features. A condition on an array of them would run many times slower."""
+    return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
+
+
 def assemble(feature_table: DataFrame, features: list[str] | None = None,
              keep: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
     """row id, label (the class code as DOUBLE), ``features`` (ARRAY<DOUBLE>, table
@@ -56,12 +62,10 @@ def assemble(feature_table: DataFrame, features: list[str] | None = None,
     if leaked:
         raise ValueError(f"label-derived columns cannot be features: {leaked}")
     values = F.array(*[F.col(f).cast("double") for f in features])
-    complete = F.forall(values, lambda x: x.isNotNull())
-    tagged = feature_table.select(ROW_ID, F.col(LABEL_CODE).cast("double").alias("label"),
-                                  values.alias("features"), *keep, complete.alias("_complete"))
-    counts = tagged.groupBy("_complete").count().collect()
-    dropped = sum(r["count"] for r in counts if not r["_complete"])
-    return tagged.where("_complete").drop("_complete"), int(dropped)
+    has_all = complete(features)
+    dropped = feature_table.where(~has_all).count()
+    return feature_table.where(has_all).select(
+        ROW_ID, F.col(LABEL_CODE).cast("double").alias("label"), values.alias("features"), *keep), dropped
 
 
 def in_test_set(rows: DataFrame, test_size: float = 0.3, seed: int = 42) -> Column:

@@ -59,7 +59,7 @@ def feature_table_fit_on_train(spark: SparkSession, source, test_size: float = 0
 
 
 def _fit_on_train(table: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
-    complete = F.forall(F.array(*[F.col(f).cast("double") for f in mf.feature_columns()]), lambda x: x.isNotNull())
+    complete = forest.complete(mf.feature_columns())
     in_test = forest.in_test_set(table.where(complete), test_size, seed)
     rows = written(table.select(forest.ROW_ID, F.when(complete, in_test).alias("is_test"), *mf.MEASUREMENTS, mf.LABEL),
                    "split")

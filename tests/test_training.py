@@ -53,6 +53,12 @@ def test_assemble_leaves_out_label_columns_and_null_rows(spark):
         forest.assemble(table, mf.feature_columns() + ["species_setosa"])
 
 
+def test_complete_rows_are_found_by_plain_conditions(spark):
+    """A function run over an array of all features isn't compiled and took most of the time of reading them."""
+    assembled, _ = forest.assemble(mf.build_feature_table(_planted(spark, n=30)["measurements"]))
+    assert "lambda" not in assembled._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_planted_signal(planted_run):
     run = planted_run
     assert (run.n_rows, run.n_test) == (150, 45)
