@@ -62,6 +62,16 @@ def _rec(client="c", date="2024-01-01", product="p", price=1, **extra):
     return {"client": client, "purchase_date": date, "product": product, "price": price, **extra}
 
 
+def test_cores_share_the_pages_of_one_file(spark):
+    # Made-up pages of eight runs.
+    pages = _pages(spark, [row for run in range(8) for row in (
+        (run, "s", f"2024-01-0{run + 1}", 1, 200, json.dumps([_rec()])), (run, "s", f"2024-01-0{run + 1}", 2, 200, "[]"))])
+    one_file = pages["api_pages"].coalesce(1)
+    assert feed.classified_pages(one_file).select(F.spark_partition_id()).distinct().count() > 1
+    records = feed.raw_records(one_file)
+    assert records.count() == 8 and records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_run_outcomes_and_effective_run(spark):
     a = json.dumps([_rec(), _rec()])
     world = _pages(spark, [
